@@ -27,36 +27,43 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def field_type(v: Column, name: str) -> Column:
-    """The JSON type of a field: 'STRING', 'BIGINT', 'DECIMAL(2,1)', 'VOID'
-    (JSON null), 'OBJECT<...>', ...; null when the field is absent."""
-    return F.schema_of_variant(field(v, name))
+def field_parts(v: Column, name: str) -> list[Column]:
+    """Two columns per field, computed once: its JSON type and its text.
 
+    The type is 'STRING', 'BIGINT', 'DECIMAL(2,1)', 'VOID' (JSON null),
+    'OBJECT<...>', ... and null when the field is absent.  Later expressions
+    read these plain columns instead of walking the variant again.
+    """
+    return [F.schema_of_variant(field(v, name)).alias(f"_t_{name}"),
+            F.try_variant_get(v, f"$.{name}", "string").alias(f"_s_{name}")]
 
-def is_present(v: Column, name: str) -> Column:
-    """The field exists and is not JSON null."""
-    t = field_type(v, name)
-    return t.isNotNull() & (t != F.lit("VOID"))
 
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
-def as_long(v: Column, name: str) -> Column:
+
+def _s(name: str) -> Column:
+    return F.col(f"_s_{name}")
+
+
+def is_present(name: str) -> Column:
+    """The field exists and is not JSON null (after ``field_parts``)."""
+    return _t(name).isNotNull() & (_t(name) != F.lit("VOID"))
+
+
+def as_long(name: str) -> Column:
     """A JSON integer, or a string of ASCII digits, fitting 64 bits; else null."""
-    t = field_type(v, name)
-    return (F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "long"))
-            .when(t == F.lit("STRING"),
-                  digits_to_long(F.try_variant_get(v, f"$.{name}", "string"))))
+    return (F.when(_t(name).isin(*INTEGER_TYPES), _s(name).try_cast("long"))
+            .when(_t(name) == F.lit("STRING"), digits_to_long(_s(name))))
 
 
-def as_double(v: Column, name: str) -> Column:
+def as_double(name: str) -> Column:
     """A finite JSON number, or a string holding one, as a double; else null."""
-    t = field_type(v, name)
+    t = _t(name)
     numeric = t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return (F.when(numeric, json_number_to_double(F.try_variant_get(v, f"$.{name}", "string")))
-            .when(t == F.lit("STRING"),
-                  json_number_to_double(F.try_variant_get(v, f"$.{name}", "string"))))
+    return F.when(numeric | (t == F.lit("STRING")), json_number_to_double(_s(name)))
 
 
-def as_string(v: Column, name: str) -> Column:
+def as_string(name: str) -> Column:
     """A JSON string field, unescaped; null for any other JSON type."""
-    t = field_type(v, name)
-    return F.when(t == F.lit("STRING"), F.try_variant_get(v, f"$.{name}", "string"))
+    return F.when(_t(name) == F.lit("STRING"), _s(name))

@@ -28,22 +28,34 @@ def route(log: DataFrame, topic: str) -> DataFrame:
     return log.where(F.col("topic") == F.lit(topic))
 
 
-def _missing(v: Column, fields: list[str]) -> Column:
-    return F.concat_ws(",", *[F.when(~J.is_present(v, f), F.lit(f)) for f in fields])
+def _missing(fields: list[str]) -> Column:
+    return F.concat_ws(",", *[F.when(~J.is_present(f), F.lit(f)) for f in fields])
+
+
+def _parsed(log: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse each value once; keep only each field's JSON type and text.
+
+    The per-field extraction runs inside a generator (``inline`` of a
+    one-element array).  Filters on the decoded columns cannot be pushed
+    below a generator, so the optimizer never copies the parse into a filter
+    predicate, where it would run again for every reference.
+    """
+    parts = log.select(*log.columns, J.parse(F.col("value")).alias("_v"))
+    extracted = F.struct(F.col("_v").isNull().alias("_broken"),
+                         *[p for f in fields for p in J.field_parts(F.col("_v"), f)])
+    return parts.select(*log.columns, F.inline(F.array(extracted)))
 
 
 def _checked_ratings(log: DataFrame) -> DataFrame:
     """Rating messages with typed fields and a reject reason (null = accepted)."""
-    v = F.col("_v")
-    parsed = log.withColumn("_v", J.parse(F.col("value")))
+    parsed = _parsed(log, RATING_FIELDS)
     typed = parsed.select(
-        *log.columns,
-        J.as_long(v, "userId").alias("userId"),
-        J.as_long(v, "movieId").alias("movieId"),
-        J.as_double(v, "rating").alias("rating"),
-        J.as_long(v, "timestamps").alias("_seconds"),
-        _missing(v, RATING_FIELDS).alias("_missing"),
-        v.isNull().alias("_broken"))
+        *log.columns, "_broken",
+        J.as_long("userId").alias("userId"),
+        J.as_long("movieId").alias("movieId"),
+        J.as_double("rating").alias("rating"),
+        J.as_long("timestamps").alias("_seconds"),
+        _missing(RATING_FIELDS).alias("_missing"))
     reason = (F.when(F.col("value").isNull(), "null value")
               .when(F.col("_broken"), "malformed json")
               .when(F.col("_missing") != "", F.concat(F.lit("missing field: "), F.col("_missing")))
@@ -57,15 +69,13 @@ def _checked_ratings(log: DataFrame) -> DataFrame:
 
 def _checked_movies(log: DataFrame) -> DataFrame:
     """Movie messages with typed fields and a reject reason (null = accepted)."""
-    v = F.col("_v")
-    parsed = log.withColumn("_v", J.parse(F.col("value")))
+    parsed = _parsed(log, MOVIE_FIELDS)
     typed = parsed.select(
-        *log.columns,
-        J.as_long(v, "movieId").alias("movieId"),
-        J.as_string(v, "title").alias("title"),
-        J.as_string(v, "genres").alias("genres"),
-        _missing(v, MOVIE_FIELDS).alias("_missing"),
-        v.isNull().alias("_broken"))
+        *log.columns, "_broken",
+        J.as_long("movieId").alias("movieId"),
+        J.as_string("title").alias("title"),
+        J.as_string("genres").alias("genres"),
+        _missing(MOVIE_FIELDS).alias("_missing"))
     reason = (F.when(F.col("value").isNull(), "null value")
               .when(F.col("_broken"), "malformed json")
               .when(F.col("_missing") != "", F.concat(F.lit("missing field: "), F.col("_missing")))
