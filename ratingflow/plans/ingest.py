@@ -15,6 +15,7 @@ from ratingflow.operators import ledger as L
 from ratingflow.operators import messages as M
 from ratingflow.operators.upsert import replaced_rows, upsert
 from ratingflow.plans.log import DECODED_MOVIES_SQL, DECODED_RATINGS_SQL
+from ratingflow.plans.stored import report_over_sql
 from ratingflow.schemas import RATING_KEY, ROUTED_TOPICS
 from ratingflow.session import fresh_path
 from ratingflow.sources import tables
@@ -226,3 +227,24 @@ SELECT m.movieId, m.genres AS old_genres, l.genres AS new_genres
 FROM movie_table m JOIN mlatest l ON m.movieId = l.movieId
 WHERE m.genres IS DISTINCT FROM l.genres
 """
+
+
+REPORT_CHANGES_AFTER_INGEST_SQL = f"""
+WITH b AS ({report_over_sql("SELECT * FROM rating_table", "SELECT * FROM movie_table")}),
+a AS ({report_over_sql(INGEST_RATINGS_SQL.strip(), INGEST_MOVIES_SQL.strip())}),
+j AS (
+  SELECT coalesce(b.genre, a.genre) AS genre, coalesce(b.day, a.day) AS day,
+         coalesce(b.year_month, a.year_month) AS year_month,
+         CASE WHEN b.genre IS NULL THEN 'added' WHEN a.genre IS NULL THEN 'removed'
+              WHEN (b.one_star_count, b.two_star_count, b.three_star_count, b.four_star_count,
+                    b.five_star_count) <> (a.one_star_count, a.two_star_count, a.three_star_count,
+                    a.four_star_count, a.five_star_count) THEN 'changed' END AS change,
+         b.one_star_count + b.two_star_count + b.three_star_count + b.four_star_count
+           + b.five_star_count AS stars_before,
+         a.one_star_count + a.two_star_count + a.three_star_count + a.four_star_count
+           + a.five_star_count AS stars_after
+  FROM b FULL OUTER JOIN a
+    ON b.genre = a.genre AND b.year_month = a.year_month AND b.day = a.day
+)
+SELECT genre, day, year_month, change, stars_before, stars_after FROM j WHERE change IS NOT NULL
+"""

@@ -155,14 +155,14 @@ WITH m AS (
 """
 
 DECODED_MOVIES_SQL = r"""
-WITH m AS (
+WITH mm AS (
   SELECT DISTINCT ON ("partition", "offset") *
   FROM message_log WHERE topic = 'movies'
-), j AS (
-  SELECT *, CASE WHEN json_valid(value) THEN value END AS v FROM m
-), f AS (
+), jm AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS v FROM mm
+), fm AS (
   SELECT *, json_type(v, '$.movieId') AS tm, json_extract_string(v, '$.movieId') AS sm
-  FROM j WHERE json_type(v) = 'OBJECT'
+  FROM jm WHERE json_type(v) = 'OBJECT'
 ), movies_decoded AS (
   SELECT CASE WHEN tm IN ('BIGINT', 'UBIGINT') OR (tm = 'VARCHAR' AND regexp_full_match(sm, '[0-9]+'))
               THEN TRY_CAST(sm AS BIGINT) END AS movieId,
@@ -170,7 +170,7 @@ WITH m AS (
          json_extract_string(v, '$.genres') AS genres,
          "partition", "offset", "timestamp" AS arrival,
          json_type(v, '$.title') AS tt, json_type(v, '$.genres') AS tg
-  FROM f
+  FROM fm
 ), mdecoded AS (
   SELECT movieId, title, genres, "partition", "offset", arrival FROM movies_decoded
   WHERE movieId IS NOT NULL AND tt = 'VARCHAR' AND tg = 'VARCHAR'
@@ -233,3 +233,55 @@ SELECT movieId, arg_max(title, (arrival, "offset", "partition")) AS title,
        arg_max(genres, (arrival, "offset", "partition")) AS genres
 FROM mdecoded GROUP BY movieId
 """
+
+
+def _report_sql(ratings_cte: str, movies_cte: str) -> str:
+    """The star report in DuckDB over two CTE names."""
+    return f"""
+, pairs AS (
+  SELECT g.genre, CAST(timezone('UTC', r.timestamps) AS DATE) AS d, floor(r.rating) AS star
+  FROM {ratings_cte} r JOIN {movies_cte} m ON r.movieId = m.movieId,
+       unnest(string_split(m.genres, '|')) AS g(genre)
+  WHERE r.timestamps IS NOT NULL
+)
+SELECT genre,
+  CAST(count(*) FILTER (WHERE star = 1) AS BIGINT) AS one_star_count,
+  CAST(count(*) FILTER (WHERE star = 2) AS BIGINT) AS two_star_count,
+  CAST(count(*) FILTER (WHERE star = 3) AS BIGINT) AS three_star_count,
+  CAST(count(*) FILTER (WHERE star = 4) AS BIGINT) AS four_star_count,
+  CAST(count(*) FILTER (WHERE star = 5) AS BIGINT) AS five_star_count,
+  CAST(day(d) AS INTEGER) AS day, CAST(month(d) * 10000 + year(d) AS BIGINT) AS year_month
+FROM pairs GROUP BY genre, d
+"""
+
+
+# Both decoders in one WITH list (their CTE names differ).
+_BOTH_DECODED_SQL = DECODED_RATINGS_SQL.rstrip() + ",\n" + DECODED_MOVIES_SQL.strip()[len("WITH "):]
+
+_LATEST_BOTH_SQL = _BOTH_DECODED_SQL + """
+, latest AS (
+  SELECT userId, movieId, arg_max(rating, (arrival, "offset", "partition")) AS rating,
+         arg_max(timestamps, (arrival, "offset", "partition")) AS timestamps
+  FROM decoded GROUP BY userId, movieId
+), mlatest AS (
+  SELECT movieId, arg_max(title, (arrival, "offset", "partition")) AS title,
+         arg_max(genres, (arrival, "offset", "partition")) AS genres
+  FROM mdecoded GROUP BY movieId
+)
+"""
+
+GENRE_STARS_BY_DAY_FROM_LOG_SQL = _LATEST_BOTH_SQL + _report_sql("latest", "mlatest")
+
+GENRE_STARS_BY_DAY_ALL_VERSIONS_SQL = _LATEST_BOTH_SQL + _report_sql("decoded", "mlatest")
+
+RATINGS_BEFORE_MOVIE_SQL = _BOTH_DECODED_SQL + """
+, first_movie AS (
+  SELECT movieId, min(arrival) AS movie_arrival FROM mdecoded
+  WHERE movieId NOT IN (SELECT movieId FROM movie_table) GROUP BY movieId
+)
+SELECT d.movieId, CAST(count(*) AS BIGINT) AS early_ratings,
+       min(d.arrival) AS first_rating_arrival, any_value(f.movie_arrival) AS movie_arrival
+FROM decoded d JOIN first_movie f ON d.movieId = f.movieId
+WHERE d.arrival < f.movie_arrival
+GROUP BY d.movieId
+"""

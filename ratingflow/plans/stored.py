@@ -156,9 +156,12 @@ def write_report(df: DataFrame, path: str) -> None:
     """Store a report partitioned by month key, fully replacing earlier contents.
 
     A static overwrite removes months that are no longer computed.  It is not
-    atomic: a reader during the write may see a partial table.
+    atomic: a reader during the write may see a partial table.  Rows are
+    first clustered by month key, so each month is written by one task as
+    one file instead of one small file per task and month; the report holds
+    one row per genre and day, so a month stays small at any scale.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.repartition("year_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year_month").parquet(path))
 
 
@@ -304,3 +307,23 @@ FROM (SELECT movieId, unnest(string_split(genres, '|')) AS genre
       FROM movie_table WHERE genres IS NOT NULL)
 GROUP BY genre
 """
+
+
+def report_over_sql(ratings_sql: str, movies_sql: str) -> str:
+    """The star report in DuckDB over two table expressions."""
+    return f"""
+WITH rt AS ({ratings_sql}), mt AS ({movies_sql}),
+pairs AS (
+  SELECT g.genre, CAST(timezone('UTC', r.timestamps) AS DATE) AS d, floor(r.rating) AS star
+  FROM rt r JOIN mt m ON r.movieId = m.movieId, unnest(string_split(m.genres, '|')) AS g(genre)
+  WHERE r.timestamps IS NOT NULL
+)
+SELECT genre,
+  CAST(count(*) FILTER (WHERE star = 1) AS BIGINT) AS one_star_count,
+  CAST(count(*) FILTER (WHERE star = 2) AS BIGINT) AS two_star_count,
+  CAST(count(*) FILTER (WHERE star = 3) AS BIGINT) AS three_star_count,
+  CAST(count(*) FILTER (WHERE star = 4) AS BIGINT) AS four_star_count,
+  CAST(count(*) FILTER (WHERE star = 5) AS BIGINT) AS five_star_count,
+  CAST(day(d) AS INTEGER) AS day, CAST(month(d) * 10000 + year(d) AS BIGINT) AS year_month
+FROM pairs GROUP BY genre, d
+"""
