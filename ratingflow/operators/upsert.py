@@ -52,7 +52,9 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: list[str],
     values = [c for c in stored.columns if c not in keys]
     latest = latest_by_key(updates, keys, values, version)
     touched = latest.select(*keys)
-    if fits_broadcast(touched, max_broadcast_rows):
+    # The update rows bound the number of touched keys; counting them is a
+    # plain scan, without the aggregation.
+    if fits_broadcast(updates, max_broadcast_rows):
         kept = stored.join(F.broadcast(touched), keys, "left_anti")
     else:
         kept = stored.join(touched, keys, "left_anti")
