@@ -151,3 +151,30 @@ def star_histogram(long_counts: DataFrame) -> DataFrame:
     return (long_counts.groupBy("genre", "date")
             .agg(*[F.sum(F.when(F.col("star") == k, F.col("ratings")).otherwise(0)).alias(name)
                    for k, name in enumerate(STAR_COLUMNS, start=1)]))
+
+
+def genre_mean_by_month(ratings: DataFrame, movies: DataFrame,
+                        delimiter: str = GENRE_DELIMITER,
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mean score and number of scored pairs per genre token and UTC month.
+
+    Same pairs as the star report (null times drop); null scores and NaN are
+    left out of the mean.  Sums and counts are partial aggregates, so hot
+    genres and movies are reduced inside each task.
+    """
+    scored = (ratings.where(F.col("timestamps").isNotNull()
+                            & F.col("rating").isNotNull() & ~F.isnan("rating"))
+              .select("movieId", year_month_key(utc_date("timestamps")).alias("year_month"),
+                      "rating"))
+    tokens = genre_tokens(movies, delimiter)
+    if fits_broadcast(tokens, max_broadcast_rows):
+        pairs = scored.join(F.broadcast(tokens), "movieId")
+        sums = pairs.groupBy("genre", "year_month").agg(F.sum("rating").alias("_sum"),
+                                                        F.count(F.lit(1)).alias("scored"))
+    else:
+        per_movie = scored.groupBy("movieId", "year_month").agg(
+            F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("scored"))
+        sums = (per_movie.join(tokens, "movieId").groupBy("genre", "year_month")
+                .agg(F.sum("_sum").alias("_sum"), F.sum("scored").alias("scored")))
+    return sums.select("genre", "year_month", (F.col("_sum") / F.col("scored")).alias("mean_rating"),
+                       "scored")

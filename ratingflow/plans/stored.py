@@ -132,6 +132,11 @@ def approx_distinct_raters_by_genre_day(spark: SparkSession, folder: str,
                       report.year_month_key("date").alias("year_month"), "raters")
 
 
+def genre_mean_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and scored pairs per genre token and UTC month."""
+    return report.genre_mean_by_month(*_inputs(spark, folder))
+
+
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie id missing from the catalog: how many stored ratings name it."""
     return catalog.orphan_ratings(*_inputs(spark, folder))
@@ -216,6 +221,13 @@ SELECT genre, {_STARS_SQL}, CAST(count(*) AS BIGINT) AS pairs
 FROM pairs GROUP BY genre
 """
 
+GENRE_MEAN_RATING_BY_MONTH_SQL = PAIRS_SQL + """
+SELECT genre, CAST(month(d) * 10000 + year(d) AS BIGINT) AS year_month,
+       avg(rating) AS mean_rating, CAST(count(*) AS BIGINT) AS scored
+FROM pairs WHERE timestamps IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+GROUP BY genre, month(d), year(d)
+"""
+
 REPORT_FOR_MONTH_SQL = f"SELECT * FROM ({GENRE_STARS_BY_DAY_SQL}) WHERE year_month = 62015"
 
 REPORT_ZERO_ROWS_SQL = PAIRS_SQL + """
