@@ -19,10 +19,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet and bind the declared columns by name and type."""
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then do all the per-row parsing alone.  Such an input is spread
+    round-robin over the task slots; a large input already has many more
+    splits than slots and is left as it is, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_typed(spark: SparkSession, path: str, schema: T.StructType,
+               parse_heavy: bool = False) -> DataFrame:
+    """Read Parquet and bind the declared columns by name and type.
+
+    ``parse_heavy`` marks text tables whose rows are parsed one by one (JSON
+    messages, CSV lines); a small such input is spread over the task slots.
+    """
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(typed) if parse_heavy else typed
 
 
 def rating_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +62,8 @@ def offset_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_log(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered messages of all topics: topic, value, partition, offset, timestamp."""
-    return read_typed(spark, table_path(folder, "message_log"), schemas.ENVELOPE)
+    return read_typed(spark, table_path(folder, "message_log"), schemas.ENVELOPE,
+                      parse_heavy=True)
 
 
 _RATING_TEXT = T.StructType([T.StructField(c, T.StringType())
@@ -53,7 +74,7 @@ _MOVIE_TEXT = T.StructType([T.StructField(c, T.StringType())
 
 def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the ratings CSV export, all fields as text."""
-    return read_typed(spark, table_path(folder, "rating_csv"), _RATING_TEXT)
+    return read_typed(spark, table_path(folder, "rating_csv"), _RATING_TEXT, parse_heavy=True)
 
 
 def movie_lines(spark: SparkSession, folder: str) -> DataFrame:
