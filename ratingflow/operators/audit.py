@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import join_checked
 from ratingflow.schemas import ROUTED_TOPICS
 
 _PART = ["topic", "partition"]
@@ -68,12 +69,11 @@ def consumer_lag(log: DataFrame, ledger: DataFrame,
 
     pending counts distinct delivered offsets after the saved one (all of
     them when nothing is saved).  The ledger is one row per partition and is
-    broadcast.
+    broadcast once that is checked.
     """
     saved = ledger.select(*_PART, F.col("offset").alias("saved_offset"))
-    positions = (log.where(F.col("topic").isin(*topics))
-                 .select(*_PART, "offset").distinct()
-                 .join(F.broadcast(saved), _PART, "left"))
+    distinct = log.where(F.col("topic").isin(*topics)).select(*_PART, "offset").distinct()
+    positions = join_checked(distinct, saved, _PART, "left")
     return positions.groupBy(*_PART).agg(
         F.first("saved_offset", ignorenulls=True).alias("saved_offset"),
         F.max("offset").alias("last_offset"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import decimal_from_text
+from ratingflow.operators.joins import join_checked
 from ratingflow.schemas import MOVIE_TOPIC, RATING_TOPIC
 
 
@@ -58,7 +59,7 @@ def assign_positions(messages: DataFrame, partitions: int,
         F.monotonically_increasing_id().alias("_seq"),
         F.current_timestamp().alias("timestamp"))
     if next_offsets is not None:
-        rows = rows.join(F.broadcast(next_offsets), ["topic", "partition"], "left")
+        rows = join_checked(rows, next_offsets, ["topic", "partition"], "left")
         start = F.coalesce(F.col("next_offset"), F.lit(0))
     else:
         start = F.lit(0)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.timekeys import (day_of_month, local_date, star_floor,
                                            utc_date, year_month_key)
-from ratingflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from ratingflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_checked
 from ratingflow.schemas import STAR_COLUMNS
 
 GENRE_DELIMITER = "|"
@@ -46,7 +46,7 @@ def genre_tokens(movies: DataFrame, delimiter: str = GENRE_DELIMITER) -> DataFra
 def rating_genre_pairs(ratings: DataFrame, movies: DataFrame,
                        delimiter: str = GENRE_DELIMITER) -> DataFrame:
     """One row per rating and genre token of its movie (inner join on movieId)."""
-    pairs = ratings.join(movies.select("movieId", "genres"), "movieId")
+    pairs = join_checked(ratings, movies.select("movieId", "genres"), "movieId")
     return pairs.select(*[c for c in ratings.columns],
                         F.explode(genre_split("genres", delimiter)).alias("genre"))
 

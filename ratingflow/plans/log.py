@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratingflow.functions.timekeys import floor_div
 from ratingflow.operators import audit, report
 from ratingflow.operators import messages as M
+from ratingflow.operators.joins import join_checked
 from ratingflow.operators.upsert import latest_by_key, version_counts
 from ratingflow.schemas import MOVIE_KEY, RATING_KEY
 from ratingflow.sources import tables
@@ -109,7 +110,7 @@ def ratings_before_movie(spark: SparkSession, folder: str) -> DataFrame:
                    .agg(F.min("arrival").alias("movie_arrival"))
                    .join(stored, "movieId", "left_anti"))
     ratings = M.decode_ratings(log).select("movieId", "arrival")
-    early = (ratings.join(first_movie, "movieId")
+    early = (join_checked(ratings, first_movie, "movieId")
              .where(F.col("arrival") < F.col("movie_arrival")))
     return early.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("early_ratings"),
