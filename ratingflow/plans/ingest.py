@@ -16,7 +16,7 @@ from ratingflow.operators import messages as M
 from ratingflow.operators.upsert import replaced_rows, upsert
 from ratingflow.plans.log import DECODED_MOVIES_SQL, DECODED_RATINGS_SQL
 from ratingflow.plans.stored import report_over_sql
-from ratingflow.schemas import RATING_KEY, ROUTED_TOPICS
+from ratingflow.schemas import RATING_KEY, ROUTED_TOPICS, STAR_COLUMNS
 from ratingflow.session import fresh_path
 from ratingflow.sources import tables
 from ratingflow.sources.store import FeedStore
@@ -124,8 +124,8 @@ def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     key = ["genre", "year_month", "day"]
 
     def totals(df: DataFrame, name: str) -> DataFrame:
-        stars = sum((F.col(c) for c in report.STAR_COLUMNS[1:]), F.col(report.STAR_COLUMNS[0]))
-        return df.select(*key, F.struct(*report.STAR_COLUMNS).alias(f"_{name}"),
+        stars = sum((F.col(c) for c in STAR_COLUMNS[1:]), F.col(STAR_COLUMNS[0]))
+        return df.select(*key, F.struct(*STAR_COLUMNS).alias(f"_{name}"),
                          stars.alias(f"stars_{name}"))
 
     joined = totals(before, "before").join(totals(after, "after"), key, "full_outer")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.functions.timekeys import day_of_month, utc_date, year_month_key
 from ratingflow.operators import catalog, report
 from ratingflow.operators.joins import join_checked
 from ratingflow.schemas import REPORT
@@ -124,12 +125,12 @@ def approx_distinct_raters_by_genre_day(spark: SparkSession, folder: str,
     ratings, movies = _inputs(spark, folder)
     dated = (ratings.where(F.col("timestamps").isNotNull())
              .select("movieId", "userId",
-                     report.utc_date("timestamps").alias("date")))
+                     utc_date("timestamps").alias("date")))
     pairs = join_checked(dated, report.genre_tokens(movies), "movieId")
     est = pairs.groupBy("genre", "date").agg(
         F.approx_count_distinct("userId", relative_error).cast("double").alias("raters"))
-    return est.select("genre", report.day_of_month("date").alias("day"),
-                      report.year_month_key("date").alias("year_month"), "raters")
+    return est.select("genre", day_of_month("date").alias("day"),
+                      year_month_key("date").alias("year_month"), "raters")
 
 
 def genre_mean_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,3 +120,33 @@ def test_json_resume_text_parses(spark):
                  for r in ingest.resume_positions(spark, folder).collect()}
     parsed = json.loads(text)
     assert {(t, int(p)): v for t, ps in parsed.items() for p, v in ps.items()} == positions
+
+
+def test_report_write_replaces_every_month(spark):
+    import uuid
+    from ratingflow.schemas import REPORT
+    from ratingflow.session import shared_folder
+    path = f"{shared_folder(spark)}/test-report-{uuid.uuid4().hex[:8]}"
+    both = spark.createDataFrame([("Drama", 1, 0, 0, 0, 0, 15, 12020),
+                                  ("Drama", 0, 1, 0, 0, 0, 31, 122019)], REPORT)
+    stored.write_report(both, path)
+    assert sorted(os.listdir(path)) == ["_SUCCESS", "year_month=12020", "year_month=122019"]
+    one = spark.createDataFrame([("Comedy", 0, 0, 1, 0, 0, 16, 12020)], REPORT)
+    stored.write_report(one, path)
+    assert [tuple(r) for r in stored.read_report(spark, path).collect()] == \
+        [("Comedy", 0, 0, 1, 0, 0, 16, 12020)]
+    assert "year_month=122019" not in os.listdir(path)
+
+
+def test_compacted_store_reads_the_same_tables(spark):
+    from ratingflow.plans.ingest import feed_store
+    from ratingflow.session import fresh_path
+    from ratingflow.streaming.ingest import QUARANTINE, ingest_batch
+    folder = os.path.join(data_root(), "sf0.001")
+    store = feed_store(spark, folder, "test-compact")
+    ingest_batch(store, tables.message_log(spark, folder), QUARANTINE)
+    compacted = store.compact(fresh_path(spark, "test-compacted"))
+    for before, after in ((store.ratings(), compacted.ratings()),
+                          (store.movies(), compacted.movies()),
+                          (store.ledger(), compacted.ledger())):
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
