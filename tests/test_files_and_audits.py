@@ -129,13 +129,18 @@ def test_report_write_replaces_every_month(spark):
     path = f"{shared_folder(spark)}/test-report-{uuid.uuid4().hex[:8]}"
     both = spark.createDataFrame([("Drama", 1, 0, 0, 0, 0, 15, 12020),
                                   ("Drama", 0, 1, 0, 0, 0, 31, 122019)], REPORT)
+    local = path.removeprefix("file:")
+
+    def months():
+        return sorted(n for n in os.listdir(local) if n.startswith("year_month="))
+
     stored.write_report(both, path)
-    assert sorted(os.listdir(path)) == ["_SUCCESS", "year_month=12020", "year_month=122019"]
+    assert months() == ["year_month=12020", "year_month=122019"]
     one = spark.createDataFrame([("Comedy", 0, 0, 1, 0, 0, 16, 12020)], REPORT)
     stored.write_report(one, path)
     assert [tuple(r) for r in stored.read_report(spark, path).collect()] == \
         [("Comedy", 0, 0, 1, 0, 0, 16, 12020)]
-    assert "year_month=122019" not in os.listdir(path)
+    assert months() == ["year_month=12020"]
 
 
 def test_compacted_store_reads_the_same_tables(spark):
