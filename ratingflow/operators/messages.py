@@ -11,6 +11,8 @@ per message, no Python in the tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,56 @@ def _checked_movies(log: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+@dataclass
+class Decoded:
+    """One decoding pass over a log: checked rating and movie rows plus the rest.
+
+    ``ratings`` and ``movies`` hold every message of their topic with typed
+    fields and a reason (null when accepted); ``unrouted`` holds messages of
+    other topics.  Persisting the two checked frames lets one pass feed the
+    accepted tables and the rejects.
+    """
+
+    ratings: DataFrame
+    movies: DataFrame
+    unrouted: DataFrame
+
+    def persist(self) -> "Decoded":
+        self.ratings = self.ratings.persist()
+        self.movies = self.movies.persist()
+        return self
+
+    def unpersist(self) -> None:
+        self.ratings.unpersist()
+        self.movies.unpersist()
+
+    def rating_versions(self) -> DataFrame:
+        return (self.ratings.where(F.col("reason").isNull())
+                .select("userId", "movieId", "rating",
+                        F.timestamp_seconds(F.col("_seconds")).alias("timestamps"),
+                        "partition", "offset", F.col("timestamp").alias("arrival")))
+
+    def movie_versions(self) -> DataFrame:
+        return (self.movies.where(F.col("reason").isNull())
+                .select("movieId", "title", "genres", "partition", "offset",
+                        F.col("timestamp").alias("arrival")))
+
+    def rejects(self) -> DataFrame:
+        bad = [df.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
+               for df in (self.ratings, self.movies)]
+        unrouted = self.unrouted.select(*POSITION, "value",
+                                        F.lit("unrouted topic").alias("reason"))
+        return bad[0].unionByName(bad[1]).unionByName(unrouted).dropDuplicates(POSITION)
+
+
+def decode(log: DataFrame) -> Decoded:
+    """Route every message and check it against its topic's rules."""
+    return Decoded(
+        _checked_ratings(route(log, RATING_TOPIC)),
+        _checked_movies(route(log, MOVIE_TOPIC)),
+        log.where(F.col("topic").isNull() | ~F.col("topic").isin(*ROUTED_TOPICS)))
+
+
 def rating_versions(log: DataFrame) -> DataFrame:
     """Accepted rating messages, typed, replays not removed.
 
@@ -92,11 +144,7 @@ def rating_versions(log: DataFrame) -> DataFrame:
     A replay carries the same version as its original, so upserts need no
     de-duplicating shuffle.
     """
-    return (_checked_ratings(route(log, RATING_TOPIC))
-            .where(F.col("reason").isNull())
-            .select("userId", "movieId", "rating",
-                    F.timestamp_seconds(F.col("_seconds")).alias("timestamps"),
-                    "partition", "offset", F.col("timestamp").alias("arrival")))
+    return decode(log).rating_versions()
 
 
 def movie_versions(log: DataFrame) -> DataFrame:
@@ -104,10 +152,7 @@ def movie_versions(log: DataFrame) -> DataFrame:
 
     Columns: movieId, title, genres, partition, offset, arrival.
     """
-    return (_checked_movies(route(log, MOVIE_TOPIC))
-            .where(F.col("reason").isNull())
-            .select("movieId", "title", "genres", "partition", "offset",
-                    F.col("timestamp").alias("arrival")))
+    return decode(log).movie_versions()
 
 
 def decode_ratings(log: DataFrame) -> DataFrame:
@@ -125,26 +170,18 @@ def rejects(log: DataFrame) -> DataFrame:
 
     Columns: topic, partition, offset, value (unchanged), reason.
     """
-    ratings = (_checked_ratings(route(log, RATING_TOPIC))
-               .where(F.col("reason").isNotNull())
-               .select(*POSITION, "value", "reason"))
-    movies = (_checked_movies(route(log, MOVIE_TOPIC))
-              .where(F.col("reason").isNotNull())
-              .select(*POSITION, "value", "reason"))
-    unrouted = (log.where(F.col("topic").isNull() | ~F.col("topic").isin(*ROUTED_TOPICS))
-                .select(*POSITION, "value", F.lit("unrouted topic").alias("reason")))
-    return ratings.unionByName(movies).unionByName(unrouted).dropDuplicates(POSITION)
-
-
-def first_reject(log: DataFrame):
-    """One rejected message, or None; the strict ingest fails on it."""
-    rows = rejects(log).limit(1).collect()
+    return decode(log).rejects()
+
+
+def first_reject(rejected: DataFrame):
+    """One row of a rejects frame, or None."""
+    rows = rejected.limit(1).collect()
     return rows[0] if rows else None
 
 
-def require_no_rejects(log: DataFrame) -> None:
-    """Raise when any message cannot be routed or decoded."""
-    row = first_reject(log)
+def require_no_rejects(rejected: DataFrame) -> None:
+    """Raise when a rejects frame holds any message (the strict mode)."""
+    row = first_reject(rejected)
     if row is not None:
         raise ValueError(
             f"undecodable message at {row['topic']}/{row['partition']}/{row['offset']}: "
