@@ -82,8 +82,11 @@ def report_for_month(spark: SparkSession, folder: str, month_key: int = 62015) -
 def report_rows_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct days of each month partition of the report."""
     rep = report.genre_stars_by_day(*_inputs(spark, folder))
+    # A month has at most 31 days, so the set of days per month is bounded and
+    # one aggregation suffices (a distinct count would add a second shuffle).
     return rep.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.countDistinct("day").alias("days"))
+                                         F.size(F.collect_set("day")).cast("long")
+                                         .alias("days"))
 
 
 def count_by_genre_day_star(spark: SparkSession, folder: str) -> DataFrame:
