@@ -14,9 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: day boundaries in UTC, adaptive
-# execution (partition coalescing and skew-join splitting at run time).
+# execution (partition coalescing and skew-join splitting at run time), and
+# streaming state kept in RocksDB on local disk instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
