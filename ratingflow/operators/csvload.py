@@ -20,13 +20,20 @@ MOVIE_TEXT = ["movieId", "title", "genres"]
 
 
 def _checked_rating_lines(lines: DataFrame) -> DataFrame:
-    seconds = digits_to_long(trim_blanks("timestamps"))
-    typed = lines.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in RATING_TEXT],
+    """Rating lines with typed fields and a reject reason (null = valid).
+
+    The typed fields are computed inside a generator (``inline`` of a
+    one-element array): the accept/reject filter above it cannot be pushed
+    below it, so the parsing runs once per line, after any repartitioning of
+    the input, instead of being copied into the filter at the scan.
+    """
+    typed_fields = F.struct(
         id_from_text("userId").alias("userId"),
         id_from_text("movieId").alias("movieId"),
         decimal_from_text("rating").alias("rating"),
-        seconds.alias("_seconds"))
+        digits_to_long(trim_blanks("timestamps")).alias("_seconds"))
+    typed = lines.select(*[F.col(c).alias(f"_raw_{c}") for c in RATING_TEXT],
+                         F.inline(F.array(typed_fields)))
     reason = (F.when(F.col("userId").isNull(), "bad userId")
               .when(F.col("movieId").isNull(), "bad movieId")
               .when(F.col("rating").isNull(), "bad rating")
