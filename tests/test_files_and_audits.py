@@ -155,3 +155,14 @@ def test_compacted_store_reads_the_same_tables(spark):
                           (store.movies(), compacted.movies()),
                           (store.ledger(), compacted.ledger())):
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_reject_counts_add_up_to_the_rejects(spark):
+    folder = os.path.join(data_root(), "odd")
+    rejected = log.message_rejects(spark, folder)
+    counts = log.reject_counts_by_reason(spark, folder)
+    per_topic = {r.topic: r.n for r in counts.groupBy("topic").agg(F.sum("messages").alias("n"))
+                 .collect()}
+    brute = {r.topic: r["count"] for r in rejected.groupBy("topic").count().collect()}
+    assert per_topic == brute
+    assert counts.where(F.col("reason").isNull()).count() == 0
