@@ -161,16 +161,19 @@ def genre_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.genre_token_audit(tables.movie_table(spark, folder))
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Store a report partitioned by month key, fully replacing earlier contents.
+def write_report(df: DataFrame, path: str, replace_all: bool = True) -> None:
+    """Store a report partitioned by month key.
 
-    A static overwrite removes months that are no longer computed.  It is not
+    ``replace_all``: a static overwrite that replaces the earlier contents
+    whole, removing months that are no longer computed; otherwise a dynamic
+    overwrite that replaces only the months ``df`` holds rows for.  Neither is
     atomic: a reader during the write may see a partial table.  Rows are
     first clustered by month key, so each month is written by one task as
     one file instead of one small file per task and month; the report holds
     one row per genre and day, so a month stays small at any scale.
     """
-    (df.repartition("year_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    mode = "static" if replace_all else "dynamic"
+    (df.repartition("year_month").write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("year_month").parquet(path))
 
 
