@@ -38,7 +38,7 @@ def _tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and their inverses, for n positions at least."""
     global _powers
     if len(_powers[0]) < n:
@@ -102,7 +102,7 @@ class Words:
         starts[edge] = word[edge + 1]
         ends[edge - 1] = word[edge]
         begin, last = np.flatnonzero(starts), np.flatnonzero(ends)
-        up, down = _powers_to(n + 1)
+        up, down = powers_to(n + 1)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(value[data] * up[:n], out=total[1:])
         self.hash = mix((total[last + 1] - total[begin]) * down[begin])
