@@ -11,7 +11,7 @@ import json
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -135,9 +135,8 @@ class Pretokenizer:
             elif one in (r, v, l) and q + 2 < len(codes) and not edge[q + 2] and codes[q + 2] == (l if one == l else e):
                 yield q, q + 3
 
-    def look_up(self, text: str, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray,
-                with_ids: bool) -> np.ndarray:
-        """Where the tables of this object hold each pre-token; new ones are tokenized."""
+    def look_up(self, hashes: np.ndarray, part: Callable[[int], str], with_ids: bool) -> np.ndarray:
+        """Where the tables of this object hold each hashed part; ``part`` gives new ones, to be tokenized."""
         if len(self.known) > KEPT:
             self.forget()
         different, first, back = np.unique(hashes, return_index=True, return_inverse=True)
@@ -147,7 +146,7 @@ class Pretokenizer:
         new[inside] = self.known[at[inside]] != different[inside]
         if new.any():
             made = self.tokenizer.encode_batch_fast(
-                [text[begin[k]:end[k]] for k in first[new]], add_special_tokens=False)
+                [part(k) for k in first[new]], add_special_tokens=False)
             count = np.array([len(x) for x in made], np.int64)
             self.known = np.insert(self.known, at[new], different[new])
             self.count = np.insert(self.count, at[new], count)
@@ -169,7 +168,8 @@ class Pretokenizer:
             text, begin, stop, hashes = self.split(parts, special)
             sizes = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
             part = np.searchsorted(sizes, begin, "right") - 1
-            yield row, end, self.look_up(text, begin, stop, hashes, with_ids), owner[part]
+            at = self.look_up(hashes, lambda k: text[begin[k]:stop[k]], with_ids)
+            yield row, end, at, owner[part]
             row = end
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
@@ -179,12 +179,17 @@ class Pretokenizer:
             out[row:end] = np.bincount(owner, self.count[at], end - row)
         return out
 
+    def ids_at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids at some table places, joined, and how many each gives."""
+        count = self.count[at]
+        stop = np.cumsum(count)
+        within = np.arange(stop[-1] if len(stop) else 0)
+        return self.ids[np.repeat(self.place[at] - stop + count, count) + within], count
+
     def encoded(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         for row, end, at, owner in self.chunks(texts, with_ids=True):
-            count = self.count[at]
-            stop = np.cumsum(count)
-            ids = self.ids[np.repeat(self.place[at] - stop + count, count) + np.arange(stop[-1] if len(stop) else 0)]
+            ids, count = self.ids_at(at)
             yield from np.split(ids, np.cumsum(np.bincount(owner, count, end - row).astype(np.int64))[:-1])
 
 
