@@ -6,14 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ratingflow.llm.clusters import means, squared
+
 #: Tokens of a context window, and how many of them a window after the first one scores.
 WINDOW, STRIDE = 32, 24
-WIDTH, HIDDEN = 16, 32
+WIDTH, HIDDEN = 16, 16
 #: Classes of their own for the most frequent tokens, and shared ones for the rest.
-SINGLE, SHARED = 96, 32
-STEPS, BATCH, RATE = 700, 96, 0.01
+SINGLE, SHARED = 96, 160
+STEPS, BATCH, RATE = 500, 96, 0.01
 #: Windows that are scored at once.
-SCORED = 128
+SCORED = 32
 
 _DISTANCE = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None]
 _AHEAD = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
@@ -35,29 +37,45 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(exists, first[text][:, None] + within, 0), exists, scored
 
 
+def classes(counts: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """A class for each token id: its own, or one for tokens that stand in similar places.
+
+    ``given`` and ``wanted`` are sampled pairs of neighbours.  Tokens that the
+    sample hardly has share the last class.
+    """
+    order = np.argsort(-counts, kind="stable")
+    group = np.full(len(counts), SINGLE + SHARED - 1)
+    group[order[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
+    own = np.minimum(group, SINGLE)
+    around = np.zeros((len(counts), 2 * (SINGLE + 1)))
+    np.add.at(around, (wanted, own[given]), 1)
+    np.add.at(around, (given, SINGLE + 1 + own[wanted]), 1)
+    seen = np.flatnonzero((around.sum(axis=1) >= 8) & (group >= SINGLE))
+    if len(seen):
+        places = np.sqrt(around[seen] / around[seen].sum(axis=1, keepdims=True))
+        centres = means(places, SHARED - 1)
+        group[seen] = SINGLE + squared(places, centres).argmin(axis=1)
+    return group
+
+
 @dataclass
 class Model:
     """Attention over the classes of earlier tokens, which predicts the next class.
 
     ``group`` is the class of each token id, and ``share`` the log probability
     of the id within its class, from counts over the whole corpus.
+    ``follows`` holds the log frequency of each class after each other one;
+    attention learns what earlier tokens add to it.
     """
 
     group: np.ndarray
     share: np.ndarray
+    follows: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def start(cls, counts: np.ndarray, starts_word: np.ndarray) -> Model:
-        order = np.argsort(-counts, kind="stable")
-        group = np.zeros(len(counts), np.int64)
-        group[order[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
-        rest = order[SINGLE:]
-        half = SHARED // 2
-        for side in (0, 1):
-            own = rest[starts_word[rest] == side]
-            mass = np.cumsum(counts[own] + 0.1)
-            group[own] = SINGLE + side * half + np.minimum(mass * half / max(mass[-1:].sum(), 1e-9), half - 1).astype(int)
+    def start(cls, counts: np.ndarray, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> Model:
+        group = classes(counts, given[counted], wanted[counted])
         smooth = counts + 0.1
         share = np.log(smooth / np.bincount(group, smooth, SINGLE + SHARED)[group])
         rng, n = np.random.default_rng(5), SINGLE + SHARED
@@ -65,25 +83,31 @@ class Model:
                   "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "out": (HIDDEN, n)}
         weights = {k: (rng.standard_normal(s) / s[0] ** 0.5).astype(np.float32) for k, s in shapes.items()}
         weights["embed"] *= np.float32(n ** 0.5)
-        mass = np.bincount(group, smooth, n) + 1e-3
-        weights |= {"near": np.zeros(WINDOW, np.float32), "bias": np.log(mass / mass.sum()).astype(np.float32)}
-        return cls(group, share.astype(np.float32), weights)
+        weights["out"] *= np.float32(0.1)
+        mass = np.bincount(group, smooth, n)
+        follows = np.zeros((n, n)) + 5 * mass / mass.sum() + 1e-3
+        np.add.at(follows, (group[given[counted]], group[wanted[counted]]), 1)
+        follows = np.log(follows / follows.sum(axis=1, keepdims=True)).astype(np.float32)
+        weights |= {"near": np.zeros(WINDOW, np.float32), "bias": np.zeros(n, np.float32)}
+        return cls(group, share.astype(np.float32), follows, weights)
 
     def _hidden(self, classes: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         x = w["embed"][classes]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v, own = ((w["embed"] @ w[name])[classes] for name in ("query", "key", "value", "own"))
         a = q @ k.transpose(0, 2, 1)
         a *= np.float32(WIDTH ** -0.5)
         a += w["near"][np.maximum(_DISTANCE, 0)] + _AHEAD
-        a -= a.max(axis=2, keepdims=True)
+        np.minimum(a, np.float32(60), out=a)
         np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
         z = a @ v
-        return x, q, k, v, a, z, np.tanh(x @ w["own"] + z @ w["seen"])
+        own += (z.reshape(-1, WIDTH) @ w["seen"]).reshape(own.shape)
+        return x, q, k, v, a, z, np.tanh(own, out=own)
 
     def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> None:
-        """Fit to windows of class numbers: ``given`` tokens, the next ones, and which count."""
+        """Fit to windows of token ids: ``given`` ones, the next ones, and which count."""
+        given, wanted = self.group[given], self.group[wanted]
         w = self.weights
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         rng = np.random.default_rng(6)
@@ -91,7 +115,7 @@ class Model:
             own = rng.integers(0, len(given), BATCH)
             c, y, m = given[own], wanted[own], counted[own]
             x, q, k, v, a, z, h = self._hidden(c)
-            logits = h @ w["out"] + w["bias"]
+            logits = h @ w["out"] + w["bias"] + self.follows[c]
             logits -= logits.max(axis=2, keepdims=True)
             d = np.exp(logits)
             d /= d.sum(axis=2, keepdims=True)
@@ -119,7 +143,7 @@ class Model:
                             / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
     def score(self, given: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Natural log probability of each of the joined texts.
+        """Natural log probability of each wanted token of the joined texts.
 
         ``given`` and ``wanted`` are token ids, each wanted one the next after
         the given one at its place.
@@ -127,14 +151,17 @@ class Model:
         at, _, scored = windows(lengths)
         given, target = self.group[given], self.group[wanted]
         out = self.share[wanted].astype(np.float64)
+        follows = self.follows + self.weights["bias"]
+        # Memory that is used again: fresh arrays of this size cost more than the arithmetic.
+        room = np.empty((2, SCORED * WINDOW, SINGLE + SHARED), np.float32)
         for k in range(0, len(at), SCORED):
             place = at[k:k + SCORED]
             h = self._hidden(given[place])[-1][scored[k:k + SCORED]]
             place = place[scored[k:k + SCORED]]
-            logits = h @ self.weights["out"] + self.weights["bias"]
+            logits, after = room[:, :len(place)]
+            np.matmul(h, self.weights["out"], out=logits)
+            logits += np.take(follows, given[place], axis=0, out=after, mode="clip")
             own = logits[np.arange(len(place)), target[place]]
-            np.exp(logits, out=logits)  # tanh bounds the hidden values, so this cannot overflow
+            np.exp(logits, out=logits)  # tanh bounds the hidden values, so this stays finite
             out[place] += own - np.log(logits.sum(axis=1))
-        total = np.concatenate([[0], np.cumsum(out)])
-        end = np.cumsum(lengths)
-        return total[end] - total[end - lengths]
+        return out

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.clusters import means, squared
 from ratingflow.llm.components import components
 from ratingflow.llm.tables import stored
 
@@ -27,22 +28,6 @@ SUBSPACES, CODES = 8, 64
 BLOCK = 2048
 
 
-def _squared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.maximum((x * x).sum(1)[:, None] - 2 * x @ y.T + (y * y).sum(1)[None], 0)
-
-
-def _means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
-    """Centroids of k-means; fewer where there are fewer different points."""
-    centres = np.unique(x[np.random.default_rng(3).permutation(len(x))[:k]], axis=0)
-    for _ in range(rounds):
-        nearest = _squared(x, centres).argmin(1)
-        count = np.bincount(nearest, minlength=len(centres))
-        total = np.zeros_like(centres)
-        np.add.at(total, nearest, x)
-        centres = np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], centres)
-    return centres
-
-
 @dataclass
 class Quantiser:
     """Coarse centroids, and the codewords of each subspace of the residuals."""
@@ -53,29 +38,29 @@ class Quantiser:
 
     @classmethod
     def fit(cls, x: np.ndarray, lists: int) -> Quantiser:
-        centres = _means(x, lists)
-        residual = x - centres[_squared(x, centres).argmin(1)]
+        centres = means(x, lists)
+        residual = x - centres[squared(x, centres).argmin(1)]
         cuts = np.linspace(0, x.shape[1], min(SUBSPACES, x.shape[1]) + 1).astype(int)
-        return cls(centres, [_means(residual[:, a:b], CODES) for a, b in zip(cuts, cuts[1:])], cuts)
+        return cls(centres, [means(residual[:, a:b], CODES) for a, b in zip(cuts, cuts[1:])], cuts)
 
     def parts(self, x: np.ndarray) -> list[np.ndarray]:
         return [x[:, a:b] for a, b in zip(self.cuts, self.cuts[1:])]
 
     def file(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """List of each vector, the lists it must visit, its codes and what they leave over."""
-        far = _squared(x, self.centres)
+        far = squared(x, self.centres)
         cell = far.argmin(1)
         visits = self.margin(far, cell) <= reach / 2
         visits[np.arange(len(x)), cell] = False
         residual = self.parts(x - self.centres[cell])
-        codes = np.stack([_squared(r, w).argmin(1) for r, w in zip(residual, self.words)], 1).astype(np.uint8)
+        codes = np.stack([squared(r, w).argmin(1) for r, w in zip(residual, self.words)], 1).astype(np.uint8)
         error = np.sqrt(sum(((r - w[codes[:, k]]) ** 2).sum(1)
                             for k, (r, w) in enumerate(zip(residual, self.words))))
         return cell, visits, codes, error
 
     def margin(self, far: np.ndarray, cell: np.ndarray) -> np.ndarray:
         """Distance of vectors to the border between their own list and every other."""
-        apart = np.sqrt(_squared(self.centres, self.centres))
+        apart = np.sqrt(squared(self.centres, self.centres))
         np.fill_diagonal(apart, np.inf)
         own = far[np.arange(len(cell)), cell][:, None]
         return (far - own) / np.maximum(2 * apart[cell], 1e-12)
@@ -83,7 +68,7 @@ class Quantiser:
     def distances(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """From each vector to what the codes of a list's members stand for."""
         parts = self.parts(x - self.centres[cell])
-        return np.sqrt(sum(_squared(p, w)[:, codes[:, k]] for k, (p, w) in enumerate(zip(parts, self.words))))
+        return np.sqrt(sum(squared(p, w)[:, codes[:, k]] for k, (p, w) in enumerate(zip(parts, self.words))))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -197,7 +182,7 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
             keep = np.where(twice, a < b, True)
             away = np.flatnonzero(~twice)
             if len(away):
-                back = index.margin(_squared(x[b[away]], index.centres), np.full(len(away), cell))
+                back = index.margin(squared(x[b[away]], index.centres), np.full(len(away), cell))
                 keep[away] = (back[np.arange(len(away)), home[a[away]]] > reach / 2) | (cell < home[a[away]])
             pairs.append((a[keep], b[keep]))
         a, b = (np.concatenate(side) for side in zip(*pairs))
