@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.components import components
@@ -28,16 +28,19 @@ BITS = 4
 #: An estimate may fall short of the wanted similarity by so many standard deviations.
 DEVIATIONS = 5
 
-_FACTORS = np.random.default_rng(7).integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
+#: Minima of the longer signatures that crowded buckets are compared by.
+FINE = 1024
+
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 32, FINE, np.uint32) | np.uint32(1)
 _SPREAD = np.random.default_rng(8).integers(0, 1 << 63, MINIMA, np.uint64) | np.uint64(1)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """MinHash minima of one set of 64-bit hashes."""
-    low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+def minima(shingles: np.ndarray, n: int = MINIMA) -> np.ndarray:
+    """The first n MinHash minima of one set of 64-bit hashes."""
+    low = np.full(n, 0xFFFFFFFF, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     for k in range(0, len(values), 1024):
-        np.minimum(low, (_FACTORS[:, None] * values[None, k:k + 1024]).min(axis=1), out=low)
+        np.minimum(low, (_FACTORS[:n, None] * values[None, k:k + 1024]).min(axis=1), out=low)
     return low
 
 
@@ -80,6 +83,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 names=["id", "text_hash", "n_shingles", "node", "bands", "bits"])
 
 
+def _fine_bits(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The low bits of FINE minima of each text."""
+    for batch in batches:
+        for row, end, words in words_of(batch.column("text")):
+            shingles, first = words.shingles(width)
+            low = np.stack([minima(shingles[first[k]:first[k + 1]], FINE) for k in range(end - row)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").slice(row, end - row), _lists(packed_bits(low))], names=["node", "fine"])
+
+
 def _same_enough(batches: Iterator[pa.RecordBatch], width: int,
                  percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose full shingle sets are similar enough."""
@@ -97,7 +110,7 @@ def _same_enough(batches: Iterator[pa.RecordBatch], width: int,
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def estimate(bits_a: Column, bits_b: Column) -> Column:
+def estimate(bits_a: Column, bits_b: Column, n: int = MINIMA) -> Column:
     """Similarity of two sets from their packed low bits.
 
     Minima of different sets agree in their low bits by chance once in
@@ -114,25 +127,26 @@ def estimate(bits_a: Column, bits_b: Column) -> Column:
 
     unequal = F.aggregate(F.zip_with(bits_a, bits_b, differing), F.lit(0), lambda s, x: s + x)
     chance = 1 / (1 << BITS)
-    return (1 - unequal / F.lit(float(MINIMA)) - chance) / (1 - chance)
+    return (1 - unequal / F.lit(float(n)) - chance) / (1 - chance)
 
 
-def least_estimate(similarity: float) -> float:
+def least_estimate(similarity: float, n: int = MINIMA) -> float:
     """The lowest estimate that a pair of this similarity can be expected to get."""
     chance = 1 / (1 << BITS)
     equal = chance + (1 - chance) * similarity
-    return similarity - DEVIATIONS * (equal * (1 - equal) / MINIMA) ** 0.5 / (1 - chance)
+    return similarity - DEVIATIONS * (equal * (1 - equal) / n) ** 0.5 / (1 - chance)
+
+
+def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """A text for each of the ``nodes``, from the document that leads its set."""
+    wanted = nodes.distinct().join(sets, "node").select("node", F.col("lead.id").alias("lead_id"), "lead.text_hash")
+    return (docs.join(wanted, "text_hash").where(F.col("id").eqNullSafe(F.col("lead_id")))
+            .select("node", "text"))
 
 
-def _confirmed(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs: DataFrame,
-               width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of sets that hold on the full texts."""
-    lead = sets.select("node", "lead")
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(lead, "node").select("node", "lead.id", "lead.text_hash"))
-    texts = stored(
-        docs.join(wanted.withColumnRenamed("id", "lead_id"), "text_hash")
-        .where(F.col("id").eqNullSafe(F.col("lead_id"))).select("node", "text"), "texts")
+    texts = stored(_texts(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), sets, docs), "texts")
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b")
@@ -155,11 +169,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with equal sets are one node from the start (told apart by a
     64-bit hash).  In each bucket of a band all nodes are first compared with
     the one of the lowest id.  Where a bucket still holds several components
-    after that, its remaining pairs are compared too, in a join that lets only
-    pairs with a good estimate through, so no link is lost and a group of many
-    near copies never yields all its pairs.
+    after that, its remaining pairs are compared too: by longer signatures,
+    each in the first bucket it shares, inside a join that lets only pairs with
+    a good estimate through.  So no link is lost, and a group of many near
+    copies does not yield all its pairs.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash"))
     kind = docs.schema["id"].dataType.simpleString()
@@ -183,23 +197,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         shared.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
         .join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
         .where(estimate(F.col("bits_a"), F.col("bits_b")) >= least).select("a", "b"), "pairs")
-    links = stored(_confirmed(spark, near, sets, docs, width, percent), "links")
+    links = stored(_confirmed(near, sets, docs, width, percent), "links")
     found = components(links)
 
     member = (shared.join(found, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
     split = (member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    open_ = stored(member.join(split, "band").join(bits, "node"), "open-buckets")
-    other = open_.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "bits")))
+    crowded = stored(member.join(split, "band").select("band", "node", "component"), "open-buckets")
+    fine = stored(_texts(crowded.select("node"), sets, docs)
+                  .mapInArrow(partial(_fine_bits, width=width), "node long, fine array<long>"), "signatures")
+    open_ = crowded.join(fine, "node").join(sets.select("node", "bands"), "node").select(
+        "band", "node", "component", "bands", "fine")
+    other = open_.toDF("band", "node_b", "component_b", "bands_b", "fine_b")
+    first_shared = F.get(F.array_intersect("bands", "bands_b"), 0)
     rest = stored(
         open_.join(other, (open_.band == other.band) & (F.col("component") < F.col("component_b"))
-                   & (estimate(F.col("bits"), F.col("bits_b")) >= least))
+                   & (first_shared == open_.band)
+                   & (estimate(F.col("fine"), F.col("fine_b"), FINE) >= least_estimate(percent / 100, FINE)))
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
         .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
               ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = links.union(_confirmed(spark, rest, sets, docs, width, percent))
+        links = links.union(_confirmed(rest, sets, docs, width, percent))
         found = components(links)
 
     named = sets.join(found, "node", "left").select(
