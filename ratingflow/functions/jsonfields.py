@@ -18,8 +18,15 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(value: Column) -> Column:
-    """The JSON text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The JSON text as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the first of two list elements: anything after it breaks the list or moves
+    the end mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:

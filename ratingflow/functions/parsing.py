@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 ASCII_BLANKS = " \t"
 
 # Whole-text patterns for the accepted spellings.
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# Epoch seconds that still fit a timestamp (years 1 to 9999).
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799
+# Epoch seconds that a timestamp holds: 64-bit microseconds.
+MIN_EPOCH_SECONDS = -9223372036854
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def _col(c: Column | str) -> Column:
@@ -63,5 +62,5 @@ def epoch_seconds_in_range(seconds: Column | str) -> Column:
 def json_number_to_double(text: Column | str) -> Column:
     """The text of a JSON number, or of a string holding one, as a finite double."""
     t = _col(text)
-    value = F.when(t.rlike(JSON_NUMBER) | t.rlike(DECIMAL), t.try_cast("double"))
+    value = F.when(t.rlike(JSON_NUMBER), t.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

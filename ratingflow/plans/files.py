@@ -115,7 +115,7 @@ WITH t AS (
   FROM t
 ), v AS (
   SELECT *, (uid IS NOT NULL AND mid IS NOT NULL AND score IS NOT NULL
-             AND isfinite(score) AND secs IS NOT NULL AND secs <= 253402300799) AS ok
+             AND isfinite(score) AND secs IS NOT NULL AND secs <= 9223372036854) AS ok
   FROM c
 )
 """

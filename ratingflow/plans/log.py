@@ -142,8 +142,7 @@ WITH m AS (
     CASE WHEN tt IN ('BIGINT', 'UBIGINT') OR (tt = 'VARCHAR' AND regexp_full_match(st, '[0-9]+'))
          THEN TRY_CAST(st AS BIGINT) END AS secs,
     CASE WHEN tr IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              OR (tr = 'VARCHAR' AND (regexp_full_match(sr, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-                                      OR regexp_full_match(sr, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')))
+              OR (tr = 'VARCHAR' AND regexp_full_match(sr, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
          THEN TRY_CAST(sr AS DOUBLE) END AS rating
   FROM f
 ), decoded AS (
@@ -151,7 +150,7 @@ WITH m AS (
          "partition", "offset", "timestamp" AS arrival
   FROM typed
   WHERE userId IS NOT NULL AND movieId IS NOT NULL AND secs IS NOT NULL
-    AND secs <= 253402300799 AND rating IS NOT NULL AND isfinite(rating)
+    AND secs <= 9223372036854 AND rating IS NOT NULL AND isfinite(rating)
 )
 """
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.timekeys import day_of_month, utc_date, year_month_key
@@ -63,6 +63,11 @@ def month_bounds(month_key: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def after_year_9999() -> Column:
+    """Times whose years have five digits: their month keys equal those of other months."""
+    return F.col("timestamps") >= F.timestamp_seconds(F.lit(253402300800))
+
+
 def report_for_month(spark: SparkSession, folder: str, month_key: int = 62015) -> DataFrame:
     """Report rows of one month key.
 
@@ -74,8 +79,8 @@ def report_for_month(spark: SparkSession, folder: str, month_key: int = 62015) -
     month = F.col("year_month") == F.lit(month_key)
     if 1 <= month_key // 10000 <= 12 and 1 <= month_key % 10000 <= 9999:
         start, end = month_bounds(month_key)
-        ratings = ratings.where((F.col("timestamps") >= F.lit(start))
-                                & (F.col("timestamps") < F.lit(end)))
+        ratings = ratings.where(((F.col("timestamps") >= F.lit(start))
+                                 & (F.col("timestamps") < F.lit(end))) | after_year_9999())
     return report.genre_stars_by_day(ratings, movies).where(month)
 
 
@@ -119,8 +124,10 @@ def movie_stars_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_raters_by_genre_day(spark: SparkSession, folder: str,
-                                        relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct users per genre per UTC day (HyperLogLog++ sketches).
+                                        log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct users per genre per UTC day (HyperLogLog sketches).
+
+    A sketch keeps small sets as they are, so groups of a few users are exact.
 
     Sketches merge map-side, so a hot genre never gathers its user ids in
     one task.
@@ -131,7 +138,7 @@ def approx_distinct_raters_by_genre_day(spark: SparkSession, folder: str,
                      utc_date("timestamps").alias("date")))
     pairs = join_checked(dated, report.genre_tokens(movies), "movieId")
     est = pairs.groupBy("genre", "date").agg(
-        F.approx_count_distinct("userId", relative_error).cast("double").alias("raters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", log_buckets)).cast("double").alias("raters"))
     return est.select("genre", day_of_month("date").alias("day"),
                       year_month_key("date").alias("year_month"), "raters")
 

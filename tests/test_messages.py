@@ -34,6 +34,12 @@ CASES = [
     ("rating", '{"userId":"99999999999999999999","movieId":"1","rating":1,"timestamps":"1"}',
      False),
     ("rating", '{"userId":"1","movieId":"1","rating":4.0,"timest', False),
+    ("rating", '{"userId":"1","movieId":"1","rating":4.0,"timestamps":"1"} more', False),
+    ("rating", '{"userId":"1","movieId":"1","rating":4.0,"timestamps":"1"}{"userId":"1"}', False),
+    ("rating", '{"userId":"1","movieId":"1","rating":4.0,"timestamps":"1"},"end"', False),
+    ("rating", '{"userId":"1\\n","movieId":"1","rating":4.0,"timestamps":"1"}', False),
+    ("rating", '{"userId":"1","movieId":"1","rating":"+4","timestamps":"1"}', False),
+    ("rating", '{"userId":"1","movieId":"1","rating":".5","timestamps":"1"}', False),
     ("rating", "{bad", False),
     ("rating", "[]", False),
     ("rating", "null", False),
@@ -56,6 +62,13 @@ def test_each_case_is_accepted_or_rejected(spark):
         assert (i in rejected) == (not ok), (topic, value)
 
 
+def test_times_after_year_9999_are_accepted(spark):
+    """Epoch milliseconds in place of seconds still make a timestamp."""
+    value = '{"userId":"1","movieId":"1","rating":4.0,"timestamps":"1579089600000"}'
+    seconds = M.decode_ratings(_log(spark, [("rating", value)])).selectExpr("unix_seconds(timestamps) AS s")
+    assert [r.s for r in seconds.collect()] == [1579089600000]
+
+
 def test_decoded_values_and_types(spark):
     log = _log(spark, [(t, v) for t, v, _ in CASES[:4]])
     rows = sorted(M.decode_ratings(log).collect(), key=lambda r: r.offset)
