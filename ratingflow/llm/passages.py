@@ -167,7 +167,7 @@ def _clusters(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         open_.join(other, (open_.band == other.band) & (F.col("component") < F.col("component_b"))
                    & _near("shingles", "shingles_b", percent))
         .select("paragraph", F.col("paragraph_b").alias("head")).distinct(), "links")
-    return found if more.isEmpty() else components(links.union(more))
+    return found if more.isEmpty() else components(found.union(more))
 
 
 def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
