@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.tables import stored
+from ratingflow.llm.tables import brief_shuffles, stored
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def _settled(links: DataFrame) -> bool:
     ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
         links.select("other", F.lit(0), F.lit(1)))
     seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return seen.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+    with brief_shuffles(links.sparkSession):
+        return seen.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:

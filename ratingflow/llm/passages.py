@@ -92,7 +92,11 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _wanted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the paragraphs that begin at the given words of each text."""
+    """The shingle sets of the paragraphs that begin at the given words of each text.
+
+    Half of each hash is enough to tell the few shingles of two paragraphs
+    apart: they are confused in one pair of ten million.
+    """
     for batch in batches:
         for row, end, words in words_of(batch.column("text")):
             asked = batch.column("first_words").slice(row, end - row)
@@ -101,7 +105,7 @@ def _wanted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             bounds = np.arange(len(starts) + 1, dtype=np.int32) * shingles.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paragraph.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingles.view(np.int64).ravel()))],
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))],
                 names=["paragraph", "shingles"])
 
 
@@ -148,12 +152,12 @@ def _clusters(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .groupBy("lead.text_hash").agg(F.collect_list("lead.first_word").alias("first_words")))
     sets = stored(
         docs.select("text_hash", "text").join(lead, "text_hash").dropDuplicates(["text_hash"])
-        .select("text", "first_words").mapInArrow(_wanted_shingles, "paragraph long, shingles array<long>"),
+        .select("text", "first_words").mapInArrow(_wanted_shingles, "paragraph long, shingles array<int>"),
         "shingles")
-    heads = sets.toDF("head", "head_shingles")
+    # Both sides of these joins are named alike, so that Spark shuffles the sets once for both.
     links = stored(
         member.where("paragraph != head").select("paragraph", "head").distinct()
-        .join(sets, "paragraph").join(heads, "head")
+        .join(sets.toDF("paragraph", "shingles"), "paragraph").join(sets.toDF("head", "head_shingles"), "head")
         .where(_near("shingles", "head_shingles", percent)).select("paragraph", "head"), "links")
     found = components(links)
     member = (member.join(found.withColumnRenamed("node", "paragraph"), "paragraph", "left")
@@ -162,11 +166,11 @@ def _clusters(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
              .where("low < high").select("band"))
     open_ = stored(member.join(split, "band").join(sets, "paragraph")
                    .select("band", "paragraph", "component", "shingles"), "open-buckets")
-    other = open_.toDF("band", "paragraph_b", "component_b", "shingles_b")
+    one, other = (open_.toDF(*(f"{c}_{side}" for c in open_.columns)) for side in "ab")
     more = stored(
-        open_.join(other, (open_.band == other.band) & (F.col("component") < F.col("component_b"))
-                   & _near("shingles", "shingles_b", percent))
-        .select("paragraph", F.col("paragraph_b").alias("head")).distinct(), "links")
+        one.join(other, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b"))
+                 & _near("shingles_a", "shingles_b", percent))
+        .select(F.col("paragraph_a").alias("paragraph"), F.col("paragraph_b").alias("head")).distinct(), "links")
     return found if more.isEmpty() else components(found.union(more))
 
 
