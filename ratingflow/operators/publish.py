@@ -2,12 +2,14 @@
 
 Publishing is one distributed read-project-write job with no shuffle.  A
 message broker assigns partition, offset and append time itself; a log kept
-as files has no broker, so ``assign_positions`` does that job with Spark.
+as files has no broker, so ``deal_out`` and ``assign_positions`` do that job
+with Spark.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import decimal_from_text
@@ -43,28 +45,41 @@ def movie_messages(lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(MOVIE_TOPIC).alias("topic"), value.alias("value"))
 
 
-def assign_positions(messages: DataFrame, partitions: int,
-                     next_offsets: DataFrame | None = None) -> DataFrame:
-    """Give each message a log partition, an offset and an append time.
+def deal_out(messages: DataFrame, partitions: int) -> DataFrame:
+    """Give each message a log partition, and a place among those of its task.
 
-    Each Spark task writes into log partition ``task % partitions``; offsets
-    are unique and increasing within a log partition (Spark's increasing ids,
-    not dense), starting at ``next_offsets`` (topic, partition, next_offset)
-    when the log already holds messages.  No shuffle and no global ordering.
+    Task n deals all its messages to log partition ``n % partitions``.  Each
+    topic's messages are numbered in one run per task (``place``).  The result
+    must be stored before ``assign_positions`` reads it, since a task that runs
+    again may see its rows in another order.
     """
-    task = F.spark_partition_id()
-    rows = messages.select(
-        "topic", "value",
-        F.pmod(task, F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.current_timestamp().alias("timestamp"))
+    return messages.sortWithinPartitions("topic").select(
+        "topic", "value", F.spark_partition_id().alias("task"),
+        F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("place"))
+
+
+def assign_positions(dealt: DataFrame, next_offsets: DataFrame | None = None) -> DataFrame:
+    """Offsets without gaps, and an append time, for stored messages of ``deal_out``.
+
+    The messages of each task are counted first, which gives every task the
+    offset that it starts from; so no message is shuffled or sorted for its
+    offset.  Offsets begin at ``next_offsets`` (topic, partition, next_offset)
+    where the log already holds messages, else at 0.
+    """
+    log_partition = ["topic", "partition"]
+    runs = dealt.groupBy(*log_partition, "task").agg(
+        F.min("place").alias("first_place"), F.count("*").alias("messages"))
+    earlier = (Window.partitionBy(*log_partition).orderBy("task")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("start", F.coalesce(F.sum("messages").over(earlier), F.lit(0)))
     if next_offsets is not None:
-        rows = join_checked(rows, next_offsets, ["topic", "partition"], "left")
-        start = F.coalesce(F.col("next_offset"), F.lit(0))
-    else:
-        start = F.lit(0)
-    return rows.select("topic", "value", "partition",
-                       (start + F.col("_seq")).alias("offset"), "timestamp")
+        runs = (runs.join(next_offsets, log_partition, "left")
+                .withColumn("start", F.col("start") + F.coalesce("next_offset", F.lit(0))))
+    runs = runs.select(*log_partition, "task", (F.col("start") - F.col("first_place")).alias("shift"))
+    return join_checked(dealt, runs, [*log_partition, "task"]).select(
+        "topic", "value", "partition", (F.col("place") + F.col("shift")).alias("offset"),
+        F.current_timestamp().alias("timestamp"))
 
 
 def next_offsets(log: DataFrame) -> DataFrame:

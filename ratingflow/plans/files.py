@@ -80,7 +80,9 @@ def append_to_log(spark: SparkSession, messages: DataFrame, log_path: str,
     start = None
     if existing:
         start = publish.next_offsets(spark.read.schema(ENVELOPE).parquet(log_path))
-    rows = publish.assign_positions(messages, partitions, start)
+    dealt_path = fresh_path(spark, "dealt-messages")
+    publish.deal_out(messages, partitions).write.parquet(dealt_path)
+    rows = publish.assign_positions(spark.read.parquet(dealt_path), start)
     rows.write.mode("append").parquet(log_path)
 
 

@@ -8,9 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from ratingflow.operators import csvload
+from ratingflow.operators import audit, csvload
 from ratingflow.operators import messages as M
 from ratingflow.plans import files, log, stored
+from ratingflow.session import fresh_path
 from ratingflow.sources import tables
 
 RATING_LINES = "userId string, movieId string, rating string, timestamps string"
@@ -66,6 +67,19 @@ def test_published_log_has_unique_positions_and_decodes_back(spark):
         F.col("topic") == "movies").count() == movie_lines
 
 
+def test_appended_offsets_have_no_gaps(spark):
+    path = fresh_path(spark, "test-log")
+    both = spark.range(0, 1000, 1, 7).select(
+        F.when(F.col("id") % 3 == 0, "movies").otherwise("rating").alias("topic"),
+        F.col("id").cast("string").alias("value"))
+    files.append_to_log(spark, both, path)
+    files.append_to_log(spark, both, path, existing=True)
+    log_df = spark.read.parquet(path)
+    assert log_df.count() == log_df.select("topic", "partition", "offset").distinct().count() == 2000
+    assert audit.offset_gaps(log_df).isEmpty()
+    assert {r[0] for r in log_df.groupBy("topic", "partition").agg(F.min("offset")).select("min(offset)").collect()} == {0}
+
+
 def test_rating_messages_parse_back_to_their_lines(spark):
     folder = os.path.join(data_root(), "odd")
     lines = tables.rating_lines(spark, folder)
