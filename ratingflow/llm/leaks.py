@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from ratingflow.llm.tables import stored
 
 #: Places of a span that count.
-MASKS = ("1101100101", "1010011011")
+MASKS = ("11011101", "10110111")
+#: Words of a span.  Any run of so many words that a text shares with an item gives a seed.
 SPAN = len(MASKS[0])
+#: Words of a quotation that may be replaced.
+REPLACED = 2
 #: Seeds of benchmark items that are sent to every executor at once, some 30 MB.
 MOST_SEEDS = 1_000_000
 
@@ -46,13 +49,16 @@ def _seeded(rows: DataFrame, *keys: str) -> DataFrame:
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_column: str = "item_id", item_text_column: str = "text",
                  least_share: float = 0.5) -> DataFrame:
-    """Documents that hold a benchmark item, one row per pair.
+    """Documents that hold a benchmark item or quote from it, one row per pair.
 
     Columns: the document's and the item's id, ``text_hash``, ``first_word``
     (where the item would begin in the document, from 0), ``n_equal`` (words
     of the item that stand in their places, over all alignments that share a
-    seed) and ``n_words`` of the item.  A pair counts from ``least_share`` of
-    the item's words.
+    seed) and ``n_words`` of the item.  A pair counts if ``SPAN`` words stand in
+    their places with at most ``REPLACED`` others between them, however long
+    the item is, so the rest of an item whose other parts were cut out of the
+    document is found too.  It also counts from ``least_share`` of the item's
+    words, which finds whole items with many replaced ones.
 
     Words are runs without ASCII blanks, in lower case.  Null and empty texts
     and items of fewer than ``SPAN`` words match nothing.  Items that repeat
@@ -79,6 +85,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     found = (texts.join(hits.select("text_hash").distinct(), "text_hash")
              .select("id", "text_hash", word_hashes(F.col("text")).alias("words")))
     aligned = hits.join(items.withColumnRenamed("words", "item_words"), "entry")
+    equal = F.col("equal")
+    quoted = F.exists(equal, lambda k: F.size(F.filter(
+        equal, lambda other: (other >= k) & (other < k + SPAN + REPLACED))) >= SPAN)
     pairs = (aligned.join(stored(found, "seeded-documents"), "text_hash")
              .select("id", "text_hash", "entry", "item", F.size("item_words").alias("n_words"), "shift",
                      F.filter(F.sequence(F.lit(0), F.size("item_words") - 1),
@@ -87,7 +96,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                               .eqNullSafe(F.get("item_words", k))).alias("equal"))
              .groupBy("id", "text_hash", "entry", "item", "n_words")
              .agg(F.max(F.struct(F.size("equal"), -F.col("shift"))).alias("best"),
-                  F.size(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("n_equal")))
-    return pairs.where(F.col("n_equal") >= least_share * F.col("n_words")).select(
+                  F.size(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("n_equal"),
+                  F.max(quoted).alias("quoted")))
+    return pairs.where(F.col("quoted") | (F.col("n_equal") >= least_share * F.col("n_words"))).select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), "text_hash",
         F.greatest(-F.col("best.col2"), F.lit(0)).alias("first_word"), "n_equal", "n_words")

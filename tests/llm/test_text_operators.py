@@ -143,6 +143,26 @@ def test_leaks_tolerate_replaced_words(spark, docs, empty):
     assert leaked_items(empty, benchmark).count() == leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_what_is_left_of_an_item(spark):
+    """Short quotations from long items, and documents whose shared passages were cut first."""
+    rng = random.Random(21)
+    items = [words(rng, 59) for _ in range(6)]
+    rows = []
+    for k, item in enumerate(items):
+        own, n = item.split(), 8 + 3 * k
+        first = rng.randint(0, 59 - n)
+        rows.append((len(rows), f"{words(rng, 30)} {' '.join(own[first:first + n])} {words(rng, 30)}"))
+        rows += [(len(rows) + i, f"{words(rng, 30)} {item} {words(rng, 30)}") for i in range(3)]
+        rows.append((len(rows), words(rng, 90)))
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    for texts in (table, without_repeats(table, shared_passages(table))):
+        want = {(r.doc_id, k) for r in texts.collect() for k, item in enumerate(items)
+                if shingles(r.text, 8) & shingles(item, 8)}
+        assert {(r.doc_id, r.item_id) for r in leaked_items(texts, benchmark).collect()} == want
+        assert len(want) >= 12
+
+
 def test_license_statements(spark, docs, empty):
     table = spark.createDataFrame([
         (1, "Released UNDER the MIT License. Also: under-the mit license!"), (2, "Apache License, Version 2.0"),
