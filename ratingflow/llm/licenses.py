@@ -1,7 +1,7 @@
 """License statements in documents, by ordered signature rules.
 
 Every rule is a regular expression over a text's words.  A rule runs only on
-texts that hold its keyword, and a detection inside a longer one of the same or
+texts that hold one of its keywords, and a detection inside a longer one of the same or
 a higher rank gives way to it.
 """
 
@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Phrases that always count: label, keyword, words.
+#: Phrases that always count: label, keywords, words.
 PHRASES = [
     ("mit", "mit", "under the mit license"),
     ("apache-2", "apache", "apache license version 2"),
     ("cc-by-nc", "cc", "cc by nc"),
 ]
 
-#: Names of licenses in running text: label, keyword, pattern over words parted by one blank.
+#: Names of licenses in running text: label, keywords, pattern over words parted by one blank.
+#: Whatever a pattern matches holds one of its keywords as a whole word.
 NAMES = [
     ("0bsd", "0bsd", "0bsd"),
     ("afl-3", "academic", "academic free license(?: v(?:ersion)?)? ?3(?: 0)?"),
-    ("agpl-3", "agpl", "agpl(?: ?v?3)?(?: 0)?(?: only| or later)?"),
+    ("agpl-3", "agpl agpl3 agplv3", "agpl(?: ?v?3)?(?: 0)?(?: only| or later)?"),
     ("agpl-3", "affero", "(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?"),
     ("apache-1", "apache", "apache(?: software)? license(?: version)? 1(?: [01])?"),
-    ("apache-2", "apache", "apache(?: software)?(?: license)?(?: v(?:ersion)?)? ?2(?: 0)?"),
+    ("apache-2", "apache apache2", "apache(?: software)?(?: license)?(?: v(?:ersion)?)? ?2(?: 0)?"),
     ("artistic-2", "artistic", "artistic license(?: 2(?: 0)?)?"),
     ("boost-1", "boost", "boost software license(?: version 1(?: 0)?)?"),
     ("bsd-2", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
@@ -50,14 +51,14 @@ NAMES = [
     ("epl-2", "eclipse", "eclipse public license(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
     ("eupl-1", "eupl", "eupl(?: 1(?: [12])?)?"),
     ("gfdl-1", "documentation", "gnu free documentation license(?: version 1(?: [123])?)?"),
-    ("gpl-2", "gpl", "(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl", "(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2", "gpl gpl2 gplv2", "(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gpl gpl3 gplv3", "(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
     ("gpl", "gnu", "gnu general public license(?! v(?:ersion)? ?[123])"),
     ("gpl-2", "gnu", "gnu general public license v(?:ersion)? ?2(?: 0)?"),
     ("gpl-3", "gnu", "gnu general public license v(?:ersion)? ?3(?: 0)?"),
     ("isc", "isc", "isc"),
-    ("lgpl-2", "lgpl", "(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?"),
-    ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2", "lgpl lgpl2 lgplv2", "(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?"),
+    ("lgpl-3", "lgpl lgpl3 lgplv3", "(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public license(?: version [23](?: [01])?)?"),
     ("lppl-1", "latex", "latex project public license(?: 1(?: 3[abc]?)?)?"),
     ("mit", "mit", "(?:mit|mit x11)"),
@@ -91,18 +92,18 @@ PHRASE_RANK, PHRASE_SURE = 4, 0.9
 
 
 def signature_rules() -> list[tuple[str, str, str, float, int]]:
-    """All rules in order: label, keyword, pattern, how sure it is, rank."""
-    rules = [(label, keyword, words, PHRASE_SURE, PHRASE_RANK) for label, keyword, words in PHRASES]
-    rules += [(label, keyword, form.format(name), sure, rank)
-              for form, sure, rank in FORMS for label, keyword, name in NAMES]
-    return [(label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", sure, rank)
-            for label, keyword, pattern, sure, rank in rules]
+    """All rules in order: label, keywords, pattern, how sure it is, rank."""
+    rules = [(label, keywords, words, PHRASE_SURE, PHRASE_RANK) for label, keywords, words in PHRASES]
+    rules += [(label, keywords, form.format(name), sure, rank)
+              for form, sure, rank in FORMS for label, keywords, name in NAMES]
+    return [(label, keywords, rf"(?<![^ ]){pattern}(?![^ ])", sure, rank)
+            for label, keywords, pattern, sure, rank in rules]
 
 
 def _rules_column() -> Column:
-    return F.array(*(F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
+    return F.array(*(F.struct(F.lit(label).alias("label"), F.split(F.lit(keywords), " ").alias("keywords"),
                               F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"), F.lit(rank).alias("rank"))
-                     for label, keyword, pattern, sure, rank in signature_rules()))
+                     for label, keywords, pattern, sure, rank in signature_rules()))
 
 
 def _n_words(text: Column) -> Column:
@@ -167,7 +168,7 @@ def license_statements(docs: DataFrame, text_column: str = "text") -> DataFrame:
     over the text looks for any keyword at all, and only texts with one are
     split into words.
     """
-    keywords = sorted({keyword for _, keyword, *_ in signature_rules()})
+    keywords = sorted({word for _, words, *_ in signature_rules() for word in words.split()})
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     edge = SEPARATOR[1:-1]
     gate = text.rlike(rf"(?i)(?<![^{edge}])(?:{'|'.join(keywords)})(?![^{edge}])")
@@ -179,7 +180,7 @@ def license_statements(docs: DataFrame, text_column: str = "text") -> DataFrame:
                         F.explode(F.array(F.when(gate, words))).alias("__words"))
     present = F.array_intersect(F.split("__words", " "), F.array(*map(F.lit, keywords)))
     gated = gated.select("*", F.explode(F.array(present)).alias("__keywords"))
-    active = F.filter(_rules_column(), lambda r: F.array_contains(F.col("__keywords"), r["keyword"]))
+    active = F.filter(_rules_column(), lambda r: F.arrays_overlap("__keywords", r["keywords"]))
     spans = F.flatten(F.filter(F.transform(active, lambda r: _places(F.col("__words"), r)),
                                lambda found: found.isNotNull()))
     licenses = F.when(F.col("__words").isNotNull(), _unsuppressed(spans)).otherwise(F.array().cast(_SPANS))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -16,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ratingflow.llm.leaks import leaked_items
-from ratingflow.llm.licenses import PHRASE_RANK, license_statements, signature_rules
+from ratingflow.llm.licenses import NAMES, PHRASE_RANK, PHRASES, license_statements, signature_rules
 from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.packing import best_fit, packed_documents
 from ratingflow.llm.passages import LENGTH, SPACING, shared_passages, without_repeats
@@ -177,6 +178,40 @@ def test_license_statements(spark, docs, empty):
     assert license_statements(docs).count() == docs.count() and license_statements(empty).count() == 0
 
 
+def matches(pattern: str) -> list[str]:
+    """Every text that a pattern of letters, groups, choices and optional parts stands for."""
+    def texts(parts) -> list[str]:
+        out = [""]
+        for kind, value in parts:
+            match str(kind):
+                case "LITERAL":
+                    own = [chr(value)]
+                case "IN":
+                    own = [chr(c) for how, v in value for c in (range(v[0], v[1] + 1) if str(how) == "RANGE" else [v])]
+                case "SUBPATTERN":
+                    own = texts(value[-1])
+                case "BRANCH":
+                    own = [t for branch in value[1] for t in texts(branch)]
+                case "MAX_REPEAT":
+                    own = ["", *texts(value[-1])]
+                case "ASSERT_NOT":
+                    own = [""]
+            out = [a + b for a in out for b in own]
+        return out
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_license_rules_run_on_all_that_they_match(spark):
+    for label, keywords, pattern in [*PHRASES, *NAMES]:
+        assert all(set(keywords.split()) & set(text.split()) for text in matches(pattern)), (label, pattern)
+    names = {"GPLv2": "gpl-2", "GPL3": "gpl-3", "GPLv3": "gpl-3", "LGPLv2.1": "lgpl-2", "LGPLv3": "lgpl-3",
+             "AGPLv3": "agpl-3", "Apache2": "apache-2"}
+    table = spark.createDataFrame([(k, f"Licensed under {k}") for k in names], "name string, text string")
+    assert {r.name: [s.label for s in r.licenses] for r in license_statements(table).collect()} == {
+        k: [label] for k, label in names.items()}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pretokens_give_the_tokenizers_ids(name):
     rng = random.Random(2)
