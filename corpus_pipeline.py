@@ -53,8 +53,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens, packed into training sequences."""
-    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2, CAPACITY)
+    """The documents' token ids, packed into training sequences.
+
+    Earlier stages change texts, so the ids can't be had from the raw documents.
+    """
+    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2, CAPACITY, with_ids=True)
 
 
 STAGES = [

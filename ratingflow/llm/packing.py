@@ -49,14 +49,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
             columns = [batch.column("id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                        *(pa.array(x, pa.int64()) for x in (start, length, crc))]
             if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int64())))
+                bounds = np.cumsum([0, *length]).astype(np.int32)
+                joined = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(joined)))
             yield pa.RecordBatch.from_arrays(
                 columns, names=["id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
-                             + ", ids array<long>" * with_ids)
+                             + ", ids array<int>" * with_ids)
             .withColumnRenamed("id", id_column))
 
 

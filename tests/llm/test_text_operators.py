@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from ratingflow.llm.leaks import leaked_items
 from ratingflow.llm.licenses import NAMES, PHRASE_RANK, PHRASES, license_statements, signature_rules
 from ratingflow.llm.near_duplicates import near_duplicates
@@ -260,6 +261,14 @@ def test_packing_keeps_every_token(docs, empty):
     assert packed_documents(empty, path, END_ID).count() == 0
 
 
+def test_the_pipeline_returns_token_ids(spark, docs):
+    plain = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    texts = docs.select("doc_id", "text").where("doc_id in (4, 12)")
+    want = {r.doc_id: plain.encode(r.text, add_special_tokens=False).ids for r in texts.collect()}
+    got = {r.doc_id: r.ids[:-1] for r in pack_sequences(spark, texts, "").collect()}
+    assert got == want
+
+
 def test_best_fit_equals_one_piece_at_a_time():
     rng = random.Random(3)
     lengths = [rng.randint(1, 50) for _ in range(2000)]
