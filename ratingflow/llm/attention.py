@@ -13,6 +13,8 @@ WINDOW, STRIDE = 32, 24
 WIDTH, HIDDEN = 16, 16
 #: Classes of their own for the most frequent tokens, and shared ones for the rest.
 SINGLE, SHARED = 96, 160
+#: Neighbours that are told apart: the frequent tokens and the rest, before and after.
+PLACES = 2 * (SINGLE + 1)
 STEPS, BATCH, RATE = 500, 96, 0.01
 #: Windows that are scored at once.
 SCORED = 32
@@ -37,20 +39,26 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(exists, first[text][:, None] + within, 0), exists, scored
 
 
-def classes(counts: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def frequent(counts: np.ndarray) -> np.ndarray:
+    """A number for each of the most frequent token ids, and ``SINGLE`` for all others."""
+    own = np.full(len(counts), SINGLE)
+    own[np.argsort(-counts, kind="stable")[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
+    return own
+
+
+def neighbours(own: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where a table of ids by ``PLACES`` counts each token's frequent neighbours, before and after it."""
+    return np.concatenate([wanted * PLACES + own[given], given * PLACES + SINGLE + 1 + own[wanted]])
+
+
+def classes(own: np.ndarray, around: np.ndarray) -> np.ndarray:
     """A class for each token id: its own, or one for tokens that stand in similar places.
 
-    ``given`` and ``wanted`` are sampled pairs of neighbours.  Tokens that the
-    sample hardly has share the last class.
+    ``around`` counts the neighbours of each id.  Tokens with hardly any share
+    the last class.
     """
-    order = np.argsort(-counts, kind="stable")
-    group = np.full(len(counts), SINGLE + SHARED - 1)
-    group[order[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
-    own = np.minimum(group, SINGLE)
-    around = np.zeros((len(counts), 2 * (SINGLE + 1)))
-    np.add.at(around, (wanted, own[given]), 1)
-    np.add.at(around, (given, SINGLE + 1 + own[wanted]), 1)
-    seen = np.flatnonzero((around.sum(axis=1) >= 8) & (group >= SINGLE))
+    group = np.where(own < SINGLE, own, SINGLE + SHARED - 1)
+    seen = np.flatnonzero((around.sum(axis=1) >= 8) & (own == SINGLE))
     if len(seen):
         places = np.sqrt(around[seen] / around[seen].sum(axis=1, keepdims=True))
         centres = means(places, SHARED - 1)
@@ -64,8 +72,8 @@ class Model:
 
     ``group`` is the class of each token id, and ``share`` the log probability
     of the id within its class, from counts over the whole corpus.
-    ``follows`` holds the log frequency of each class after each other one;
-    attention learns what earlier tokens add to it.
+    ``follows`` holds the log frequency of each class after each other one,
+    also over the whole corpus; attention learns what earlier tokens add to it.
     """
 
     group: np.ndarray
@@ -74,8 +82,8 @@ class Model:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def start(cls, counts: np.ndarray, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> Model:
-        group = classes(counts, given[counted], wanted[counted])
+    def start(cls, counts: np.ndarray, group: np.ndarray, pairs: np.ndarray) -> Model:
+        """An untrained model from counts of ids, their classes, and counts of a class after another."""
         smooth = counts + 0.1
         share = np.log(smooth / np.bincount(group, smooth, SINGLE + SHARED)[group])
         rng, n = np.random.default_rng(5), SINGLE + SHARED
@@ -85,8 +93,7 @@ class Model:
         weights["embed"] *= np.float32(n ** 0.5)
         weights["out"] *= np.float32(0.1)
         mass = np.bincount(group, smooth, n)
-        follows = np.zeros((n, n)) + 5 * mass / mass.sum() + 1e-3
-        np.add.at(follows, (group[given[counted]], group[wanted[counted]]), 1)
+        follows = pairs + 5 * mass / mass.sum() + 1e-3
         follows = np.log(follows / follows.sum(axis=1, keepdims=True)).astype(np.float32)
         weights |= {"near": np.zeros(WINDOW, np.float32), "bias": np.zeros(n, np.float32)}
         return cls(group, share.astype(np.float32), follows, weights)
@@ -105,13 +112,14 @@ class Model:
         own += (z.reshape(-1, WIDTH) @ w["seen"]).reshape(own.shape)
         return x, q, k, v, a, z, np.tanh(own, out=own)
 
-    def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> None:
+    def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray, steps: int = STEPS,
+              most: float = RATE) -> None:
         """Fit to windows of token ids: ``given`` ones, the next ones, and which count."""
         given, wanted = self.group[given], self.group[wanted]
         w = self.weights
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         rng = np.random.default_rng(6)
-        for step in range(1, STEPS + 1):
+        for step in range(1, steps + 1):
             own = rng.integers(0, len(given), BATCH)
             c, y, m = given[own], wanted[own], counted[own]
             x, q, k, v, a, z, h = self._hidden(c)
@@ -135,7 +143,7 @@ class Model:
             dx = dh @ w["own"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
             g["embed"] = np.zeros_like(w["embed"])
             np.add.at(g["embed"], c.ravel(), flat(dx))
-            rate = RATE * min(1, 2 * (1 - step / (STEPS + 1)))
+            rate = most * min(1, 2 * (1 - step / (steps + 1)))
             for name, slope in g.items():
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.01 * (slope * slope - second[name])

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
@@ -307,7 +308,6 @@ def test_toxicity_scores_on_held_out_texts(spark, docs, empty):
 def test_text_scores(docs, empty):
     path = tokenizer_path("byte_bpe_50k.json")
     learn = "doc_id % 4 != 0"
-    from pyspark.sql import functions as F
     rows = docs.collect()
     tokens = [[*(r.text or "").encode().lower().split(), None] for r in rows]
     counts = Counter(t for r, own in zip(rows, tokens) if r.doc_id is not None and r.doc_id % 4 for t in own)
@@ -320,3 +320,17 @@ def test_text_scores(docs, empty):
                           for r in got)
     assert all(r.score < 0 and math.isfinite(r.score) for r in got)
     assert text_scores(empty, F.expr(learn), path, END_ID).count() == 0
+
+
+def test_text_scores_learn_what_follows_what_from_all_texts(spark):
+    """Each text shows one pair of words, so a sample of one text can't tell usual order from reversed order."""
+    names = ("red house old tree big river new road dark night cold water long day hot fire left hand high wall "
+             "good friend young man small town white horse").split()
+    pairs = list(zip(names[::2], names[1::2]))
+    rows = [(k, " ".join(pairs[k % len(pairs)] * 30)) for k in range(300)]
+    rows += [(1000 + k, " ".join(f"{a} {b}" for a, b in pairs[k:] + pairs[:k])) for k in range(10)]
+    rows += [(2000 + k, " ".join(f"{b} {a}" for a, b in pairs[k:] + pairs[:k])) for k in range(10)]
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r.score for r in text_scores(
+        table, F.col("doc_id") < 1000, tokenizer_path("byte_bpe_50k.json"), END_ID, sample=1).collect()}
+    assert all(got[1000 + k] > got[2000 + k] + 2 for k in range(10))
