@@ -18,31 +18,36 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(value: Column) -> Column:
-    """The JSON text as a VARIANT, or null when it is not exactly one JSON value.
+    """The JSON text as the first element of a VARIANT list that ends with a mark.
 
-    The parser ignores what follows a complete value, so the text is parsed as
-    the first of two list elements: anything after it breaks the list or moves
-    the end mark.
+    The parser ignores what follows a complete value; in the list, such text
+    breaks the list or moves the mark, which ``is_one_value`` then sees.  Several
+    expressions read the result, so keep it in a column behind a generator:
+    elsewhere the optimizer copies the parse into each of them.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
 
 
-def field(v: Column, name: str) -> Column:
-    """The top-level field of a JSON object as a VARIANT (null if absent)."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def is_one_value(parsed: Column) -> Column:
+    """Whether the parsed text was exactly one JSON value (false for null and broken text)."""
+    mark = F.try_variant_get(parsed, "$[1]", "string") == "end"
+    return F.coalesce(mark, F.lit(False)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
 
 
-def field_parts(v: Column, name: str) -> list[Column]:
+def field(parsed: Column, name: str) -> Column:
+    """The top-level field of a parsed JSON object as a VARIANT (null if absent)."""
+    return F.try_variant_get(parsed, f"$[0].{name}", "variant")
+
+
+def field_parts(parsed: Column, name: str) -> list[Column]:
     """Two columns per field, computed once: its JSON type and its text.
 
     The type is 'STRING', 'BIGINT', 'DECIMAL(2,1)', 'VOID' (JSON null),
     'OBJECT<...>', ... and null when the field is absent.  Later expressions
     read these plain columns instead of walking the variant again.
     """
-    return [F.schema_of_variant(field(v, name)).alias(f"_t_{name}"),
-            F.try_variant_get(v, f"$.{name}", "string").alias(f"_s_{name}")]
+    return [F.schema_of_variant(field(parsed, name)).alias(f"_t_{name}"),
+            F.try_variant_get(parsed, f"$[0].{name}", "string").alias(f"_s_{name}")]
 
 
 def _t(name: str) -> Column:

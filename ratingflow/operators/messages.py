@@ -37,15 +37,15 @@ def _missing(fields: list[str]) -> Column:
 def _parsed(log: DataFrame, fields: list[str]) -> DataFrame:
     """Parse each value once; keep only each field's JSON type and text.
 
-    The per-field extraction runs inside a generator (``inline`` of a
-    one-element array).  Filters on the decoded columns cannot be pushed
-    below a generator, so the optimizer never copies the parse into a filter
-    predicate, where it would run again for every reference.
+    Both the parse and the per-field extraction run inside a generator over a
+    one-element array.  Filters on the decoded columns cannot be pushed below
+    a generator, and no expression is merged into one, so the optimizer never
+    copies the parse to where its result is used.
     """
-    parts = log.select(*log.columns, J.parse(F.col("value")).alias("_v"))
-    extracted = F.struct(F.col("_v").isNull().alias("_broken"),
+    parsed = log.select(*log.columns, F.explode(F.array(J.parse(F.col("value")))).alias("_v"))
+    extracted = F.struct((~J.is_one_value(F.col("_v"))).alias("_broken"),
                          *[p for f in fields for p in J.field_parts(F.col("_v"), f)])
-    return parts.select(*log.columns, F.inline(F.array(extracted)))
+    return parsed.select(*log.columns, F.inline(F.array(extracted)))
 
 
 def _checked_ratings(log: DataFrame) -> DataFrame:
