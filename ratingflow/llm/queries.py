@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.leaks import leaked_items
 from ratingflow.llm.licenses import PHRASE_RANK, license_statements
+from ratingflow.llm.main_text import extracted_texts
 from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.near_vectors import near_vectors
 from ratingflow.llm.packing import packed_documents
@@ -113,3 +114,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     return (text_scores(table(spark, folder, "documents"), ~held_out, tokenizer_file("byte_bpe_50k.json"), 50256)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extracted_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
