@@ -21,17 +21,19 @@ def parse(value: Column) -> Column:
     """The JSON text as the first element of a VARIANT list that ends with a mark.
 
     The parser ignores what follows a complete value; in the list, such text
-    breaks the list or moves the mark, which ``is_one_value`` then sees.  Several
+    breaks the list or moves the mark, which ``is_one_object`` then sees.  Several
     expressions read the result, so keep it in a column behind a generator:
     elsewhere the optimizer copies the parse into each of them.
     """
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
 
 
-def is_one_value(parsed: Column) -> Column:
-    """Whether the parsed text was exactly one JSON value (false for null and broken text)."""
-    mark = F.try_variant_get(parsed, "$[1]", "string") == "end"
-    return F.coalesce(mark, F.lit(False)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+def is_one_object(parsed: Column) -> Column:
+    """Whether the parsed text was exactly one JSON object (false for null and broken text)."""
+    only = ((F.try_variant_get(parsed, "$[1]", "string") == "end")
+            & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+            & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"))
+    return F.coalesce(only, F.lit(False))
 
 
 def field(parsed: Column, name: str) -> Column:

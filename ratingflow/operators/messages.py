@@ -43,7 +43,7 @@ def _parsed(log: DataFrame, fields: list[str]) -> DataFrame:
     copies the parse to where its result is used.
     """
     parsed = log.select(*log.columns, F.explode(F.array(J.parse(F.col("value")))).alias("_v"))
-    extracted = F.struct((~J.is_one_value(F.col("_v"))).alias("_broken"),
+    extracted = F.struct((~J.is_one_object(F.col("_v"))).alias("_broken"),
                          *[p for f in fields for p in J.field_parts(F.col("_v"), f)])
     return parsed.select(*log.columns, F.inline(F.array(extracted)))
 
@@ -93,22 +93,17 @@ class Decoded:
 
     ``ratings`` and ``movies`` hold every message of their topic with typed
     fields and a reason (null when accepted); ``unrouted`` holds messages of
-    other topics.  Persisting the two checked frames lets one pass feed the
-    accepted tables and the rejects.
+    other topics.  Stored, one pass feeds the accepted tables and the rejects.
     """
 
     ratings: DataFrame
     movies: DataFrame
     unrouted: DataFrame
 
-    def persist(self) -> "Decoded":
-        self.ratings = self.ratings.persist()
-        self.movies = self.movies.persist()
-        return self
-
-    def unpersist(self) -> None:
-        self.ratings.unpersist()
-        self.movies.unpersist()
+    def delivered(self) -> DataFrame:
+        """Position of every message, accepted or not."""
+        parts = [df.select(*POSITION) for df in (self.ratings, self.movies, self.unrouted)]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     def rating_versions(self) -> DataFrame:
         return (self.ratings.where(F.col("reason").isNull())
@@ -129,6 +124,14 @@ class Decoded:
         return bad[0].unionByName(bad[1]).unionByName(unrouted).dropDuplicates(POSITION)
 
 
+def reject_kind(reason: str) -> Column:
+    """The kind of failure that a reject reason belongs to, without its details."""
+    text = F.col(reason)
+    return (F.when(text == "unrouted topic", "unknown topic").when(text == "malformed json", "not a JSON object")
+            .when(text.startswith("missing field"), "missing field").when(text.startswith("bad "), "invalid field")
+            .otherwise(text))
+
+
 def decode(log: DataFrame) -> Decoded:
     """Route every message and check it against its topic's rules."""
     return Decoded(

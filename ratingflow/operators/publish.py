@@ -45,6 +45,16 @@ def movie_messages(lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(MOVIE_TOPIC).alias("topic"), value.alias("value"))
 
 
+def appended_in_order(messages: DataFrame) -> DataFrame:
+    """Messages as one log partition holds them after they were appended in their present order.
+
+    The rows are sorted over all tasks, so a task's number and the place
+    within the task give growing offsets; there are gaps between tasks.
+    """
+    return messages.select("topic", "value", F.lit(0).alias("partition"),
+                           F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
+
+
 def deal_out(messages: DataFrame, partitions: int) -> DataFrame:
     """Give each message a log partition, and a place among those of its task.
 

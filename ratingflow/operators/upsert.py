@@ -40,25 +40,28 @@ def version_counts(rows: DataFrame, keys: list[str], value: str,
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: list[str],
-           version: list[str] = VERSION,
+           version: list[str] = VERSION, base_may_win: bool = False,
            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Apply versioned updates on top of a stored keyed table.
 
     Keys with updates take the values of their highest version; all other
     stored rows stay unchanged.  The stored table is never aggregated: it is
-    only anti-joined with the updated keys, which are broadcast when proven
-    small, so a large table with a small increment is not shuffled.
+    only joined with the updated keys, which are broadcast when proven small,
+    so a large table with a small increment is not shuffled.
+
+    ``base_may_win``: stored rows have versions too, and stay where no update
+    is newer.  Without it, any update replaces the stored row.
     """
     values = [c for c in stored.columns if c not in keys]
-    latest = latest_by_key(updates, keys, values, version)
-    touched = latest.select(*keys)
+    touched = updates.select(*keys).distinct()
     # The update rows bound the number of touched keys; counting them is a
     # plain scan, without the aggregation.
     if fits_broadcast(updates, max_broadcast_rows):
-        kept = stored.join(F.broadcast(touched), keys, "left_anti")
-    else:
-        kept = stored.join(touched, keys, "left_anti")
-    return kept.unionByName(latest.select(*stored.columns))
+        touched = F.broadcast(touched)
+    if base_may_win:
+        updates = updates.unionByName(stored.join(touched, keys, "left_semi").select(*updates.columns))
+    latest = latest_by_key(updates, keys, values, version)
+    return stored.join(touched, keys, "left_anti").unionByName(latest.select(*stored.columns))
 
 
 def replaced_rows(stored: DataFrame, updates: DataFrame, keys: list[str],

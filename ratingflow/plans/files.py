@@ -9,6 +9,7 @@ from ratingflow.operators import catalog, csvload, publish, report
 from ratingflow.schemas import DEFAULT_PARTITIONS, ENVELOPE
 from ratingflow.session import fresh_path
 from ratingflow.sources import tables
+from ratingflow.sources.files import read_csv, write_csv
 
 
 def ratings_from_csv_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,13 @@ def publish_movie_messages(spark: SparkSession, folder: str) -> DataFrame:
     return publish.movie_messages(tables.movie_lines(spark, folder))
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The movies export as a CSV file gives it: every field as text, bound by the header's names."""
+    path = fresh_path(spark, "movies-csv")
+    write_csv(tables.movie_lines(spark, folder).select("genres", "title", "movieId"), path)
+    return read_csv(spark, path, csvload.MOVIE_TEXT)
+
+
 def append_to_log(spark: SparkSession, messages: DataFrame, log_path: str,
                   partitions: int = DEFAULT_PARTITIONS, existing: bool = False) -> None:
     """Append messages to a message-log folder, assigning partition, offset and time.
@@ -100,6 +108,10 @@ def publish_to_partitioned_log(spark: SparkSession, folder: str,
     return spark.read.schema(ENVELOPE).parquet(log_path)
 
 
+CSV_SCAN_SQL = """
+SELECT coalesce(movieId, '') AS movieId, coalesce(title, '') AS title, coalesce(genres, '') AS genres FROM movie_csv
+"""
+
 # Shared validity rules of CSV rating lines in DuckDB.
 _RATING_LINES_SQL = r"""
 WITH t AS (

@@ -49,6 +49,20 @@ def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, folder).ledger()
 
 
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Both keyed tables after the whole log, read back from a new base snapshot."""
+    store = _ingested(spark, folder)
+    store.compact()
+    return (store.ratings().withColumn("table_name", F.lit("ratings"))
+            .unionByName(store.movies().withColumn("table_name", F.lit("movies")), allowMissingColumns=True)
+            .select("table_name", "userId", "movieId", "rating", "timestamps", "title", "genres"))
+
+
+def ingest_rejects_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages with their kind of failure, from the table that an ingest with quarantine writes."""
+    return _ingested(spark, folder).rejects().select(*M.POSITION, "value", M.reject_kind("reason").alias("reason"))
+
+
 def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger entries the ingest of the whole log moves (empty: no report rewrite)."""
     before = tables.offset_ledger(spark, folder)
@@ -188,6 +202,13 @@ SAVED_POSITIONS_FOR_TOPICS_SQL = """
 SELECT topic, "partition", "offset" FROM offset_ledger WHERE topic IN ('rating', 'movies')
 """
 
+COMPACT_STORE_SQL = f"""
+SELECT 'ratings' AS table_name, userId, movieId, rating, timestamps, NULL::VARCHAR AS title, NULL::VARCHAR AS genres
+FROM ({INGEST_RATINGS_SQL})
+UNION ALL
+SELECT 'movies', NULL, movieId, NULL, NULL, title, genres FROM ({INGEST_MOVIES_SQL})
+"""
+
 RESUME_POSITIONS_SQL = """
 WITH g AS (SELECT t.topic, CAST(p AS INTEGER) AS "partition"
            FROM (VALUES ('rating'), ('movies')) t(topic), range(3) r(p))

@@ -168,25 +168,31 @@ def genre_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.genre_token_audit(tables.movie_table(spark, folder))
 
 
-def write_report(df: DataFrame, path: str, replace_all: bool = True) -> None:
+def write_report(df: DataFrame, path: str, months: list[int] | None = None) -> None:
     """Store a report partitioned by month key.
 
-    ``replace_all``: a static overwrite that replaces the earlier contents
-    whole, removing months that are no longer computed; otherwise a dynamic
-    overwrite that replaces only the months ``df`` holds rows for.  Neither is
-    atomic: a reader during the write may see a partial table.  Rows are
-    first clustered by month key, so each month is written by one task as
-    one file instead of one small file per task and month; the report holds
-    one row per genre and day, so a month stays small at any scale.
+    Without ``months``, the earlier contents are replaced whole.  With them,
+    ``df`` holds the new rows of those months only, and no other month's
+    files are touched.  A month is replaced by being written to, so each of
+    them also gets one row without a day: it empties a month that has lost
+    all its rows, and ``read_report`` leaves it out.
+
+    Neither way is atomic: a reader during the write may see a partial table.
+    Rows are first clustered by month key, so each month is written by one
+    task as one file; the report holds one row per genre and day, so a month
+    stays small at any scale.
     """
-    mode = "static" if replace_all else "dynamic"
+    if months is not None:
+        marks = df.sparkSession.createDataFrame([(m,) for m in months], "year_month long")
+        df = df.unionByName(marks, allowMissingColumns=True)
+    mode = "static" if months is None else "dynamic"
     (df.repartition("year_month").write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("year_month").parquet(path))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored report back with its declared types."""
-    return spark.read.schema(REPORT).parquet(path).select(*[f.name for f in REPORT.fields])
+    return spark.read.schema(REPORT).parquet(path).where(F.col("day").isNotNull()).select(*REPORT.names)
 
 
 def report_write_by_month(spark: SparkSession, folder: str) -> DataFrame:
