@@ -180,13 +180,15 @@ def write_report(df: DataFrame, path: str, months: list[int] | None = None) -> N
     Neither way is atomic: a reader during the write may see a partial table.
     Rows are first clustered by month key, so each month is written by one
     task as one file; the report holds one row per genre and day, so a month
-    stays small at any scale.
+    stays small at any scale.  All task slots take part: opening the files
+    takes longer than filling them.
     """
     if months is not None:
         marks = df.sparkSession.createDataFrame([(m,) for m in months], "year_month long")
         df = df.unionByName(marks, allowMissingColumns=True)
     mode = "static" if months is None else "dynamic"
-    (df.repartition("year_month").write.mode("overwrite").option("partitionOverwriteMode", mode)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(slots, "year_month").write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("year_month").parquet(path))
 
 

@@ -159,15 +159,15 @@ def test_report_write_replaces_every_month(spark):
 
 def test_compacted_store_reads_the_same_tables(spark):
     from ratingflow.plans.ingest import feed_store
-    from ratingflow.session import fresh_path
+    from ratingflow.sources.store import FeedStore
     from ratingflow.streaming.ingest import QUARANTINE, ingest_batch
     folder = os.path.join(data_root(), "sf0.001")
     store = feed_store(spark, folder, "test-compact")
     ingest_batch(store, tables.message_log(spark, folder), QUARANTINE)
-    compacted = store.compact(fresh_path(spark, "test-compacted"))
-    for before, after in ((store.ratings(), compacted.ratings()),
-                          (store.movies(), compacted.movies()),
-                          (store.ledger(), compacted.ledger())):
+    tables_before = store.ratings(), store.movies(), store.ledger()
+    store.compact()
+    compacted = FeedStore(spark, store.root, base_ledger=store.base_ledger)
+    for before, after in zip(tables_before, (compacted.ratings(), compacted.movies(), compacted.ledger())):
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
