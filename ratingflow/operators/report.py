@@ -137,13 +137,16 @@ def genre_stars_by_month(ratings: DataFrame, movies: DataFrame,
 
 
 def count_by_genre_day_star(ratings: DataFrame, movies: DataFrame,
-                            delimiter: str = GENRE_DELIMITER) -> DataFrame:
+                            delimiter: str = GENRE_DELIMITER,
+                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Long form: pairs per (genre, date, star), every star value kept."""
     dated = _dated(ratings, None)
     tokens = genre_tokens(movies, delimiter)
-    joined = dated.join(F.broadcast(tokens), "movieId") if fits_broadcast(tokens) \
-        else dated.join(tokens, "movieId")
-    return joined.groupBy("genre", "date", "star").agg(F.count(F.lit(1)).alias("ratings"))
+    keys = ["genre", "date", "star"]
+    if fits_broadcast(tokens, max_broadcast_rows):
+        return dated.join(F.broadcast(tokens), "movieId").groupBy(*keys).agg(F.count(F.lit(1)).alias("ratings"))
+    per_movie = dated.groupBy("movieId", "date", "star").agg(F.count(F.lit(1)).alias("ratings"))
+    return per_movie.join(tokens, "movieId").groupBy(*keys).agg(F.sum("ratings").alias("ratings"))
 
 
 def star_histogram(long_counts: DataFrame) -> DataFrame:

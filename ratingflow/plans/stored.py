@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.timekeys import day_of_month, utc_date, year_month_key
-from ratingflow.operators import catalog, report
+from ratingflow.operators import catalog, report, similar
 from ratingflow.operators.joins import join_checked
 from ratingflow.schemas import REPORT
 from ratingflow.session import fresh_path
@@ -163,6 +163,11 @@ def top_movies_by_ratings(spark: SparkSession, folder: str, k: int = 10) -> Data
     return catalog.top_movies(*_inputs(spark, folder), k=k)
 
 
+def similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie the k movies whose raters overlap most with its own."""
+    return similar.similar_movies(*_inputs(spark, folder), k=k)
+
+
 def genre_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw genre token of the stored movies with how many movies carry it."""
     return catalog.genre_token_audit(tables.movie_table(spark, folder))
@@ -361,3 +366,16 @@ SELECT genre,
   CAST(day(d) AS INTEGER) AS day, CAST(month(d) * 10000 + year(d) AS BIGINT) AS year_month
 FROM pairs GROUP BY genre, d
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH r AS (SELECT userId, movieId FROM rating_table WHERE movieId IN (SELECT movieId FROM movie_table)),
+n AS (SELECT movieId, count(*) AS raters FROM r GROUP BY movieId),
+p AS (SELECT a.movieId, b.movieId AS other, count(*) AS common
+      FROM r a JOIN r b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL),
+s AS (SELECT p.*, common / (x.raters + y.raters - common) AS similarity
+      FROM p JOIN n x ON x.movieId = p.movieId JOIN n y ON y.movieId = p.other),
+k AS (SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, common DESC, other) AS place FROM s)
+SELECT k.movieId, CAST(place AS INTEGER) AS rank, other AS similar_movie_id, m.title AS similar_title,
+       common AS common_raters, similarity
+FROM k JOIN movie_table m ON m.movieId = k.other WHERE place <= 10
+"""

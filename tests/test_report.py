@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratingflow.operators import report
 from ratingflow.operators.upsert import latest_by_key
 from ratingflow.schemas import REPORT
+from ratingflow.sources import tables
 
 MOVIES = [
     (1, "Paper Harbor (1995)", "Adventure|Comedy"),
@@ -115,3 +116,10 @@ def test_days_in_a_zone_follow_daylight_saving(spark):
     got = sorted((r.day, r.year_month) for r in
                  report.genre_stars_by_day(ratings, movies, zone="America/New_York").collect())
     assert got == [(14, 12020), (14, 72020)]
+
+
+def test_long_counts_are_the_same_without_a_broadcast(spark, sf0001):
+    ratings, movies = tables.rating_table(spark, sf0001), tables.movie_table(spark, sf0001)
+    found = [sorted(map(tuple, report.count_by_genre_day_star(ratings, movies, max_broadcast_rows=most).collect()), key=str)
+             for most in (1_000_000, 0)]
+    assert found[0] == found[1]
