@@ -1,10 +1,11 @@
-"""Passages that several documents share, found by MinHash banding.
-
-Text seldom has paragraph breaks where a copied passage begins and ends, so
-paragraphs are cut by content: a paragraph is ``LENGTH`` words long and begins
-at a position that the words themselves choose.  Any run of
-``LENGTH + SPACING - 1`` words that two documents share then holds a paragraph
-that is the same in both.
+"""Passages that several documents share, found by MinHash banding of paragraphs.
+
+Copied passages seldom begin and end where lines do, so paragraphs are cut by
+what documents have in common.  Short anchors, chosen by the words themselves,
+tell which words of a text stand in other documents too.  A paragraph is a
+stretch of such words that equally many documents share; stretches on both
+sides of a few altered words also count as one.  Similar paragraphs are then
+joined by their MinHash bands and compared exactly.
 """
 
 from __future__ import annotations
@@ -13,20 +14,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.components import components
+from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.tables import stored
 from ratingflow.llm.words import Words, mix, words_of
 
-#: Words of a paragraph, and positions of which one at least begins a paragraph.
-LENGTH, SPACING = 24, 26
-#: Words of a shingle.
-WIDTH = 5
-#: Bands of minima.  An altered copy of a passage holds several altered
-#: paragraphs, each of which collides with probability 0.87 at similarity 0.8.
-BANDS, ROWS = 2, 2
+#: Words of an anchor, and positions of which one at least begins an anchor: any
+#: LENGTH + SPACING - 1 words that two documents share hold the same anchor in both,
+#: and as anchors are no shorter than their spacing, they leave no shared word between them.
+LENGTH, SPACING = 12, 12
+#: Words between two anchors that one altered word can leave without anchors.
+GAP = 2 * SPACING - 1
+#: Words of the shortest passage.
+LEAST = 24
+#: Words on either side of a paragraph that are compared to find where the passage ends.
+AROUND = LENGTH + SPACING
 
 _ODD = np.random.default_rng(11).integers(0, 1 << 63, 64, np.uint64) | np.uint64(1)
 
@@ -43,8 +47,8 @@ def _sliding(values: np.ndarray, n: int, op: Callable, beyond: int) -> np.ndarra
     return op(out, ahead(out, n - span)) if span < n else out
 
 
-def paragraph_starts(words: Words) -> np.ndarray:
-    """Word positions at which paragraphs begin, over all texts of ``words``."""
+def anchor_starts(words: Words) -> np.ndarray:
+    """Word positions at which anchors begin, over all texts of ``words``."""
     n = len(words.hash)
     if not n:
         return np.zeros(0, np.int64)
@@ -56,181 +60,157 @@ def paragraph_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(_sliding(lowest[::-1], SPACING, np.maximum, 0)[::-1] == order)
 
 
-def _shingles(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each paragraph, and the hashes of its shingles."""
-    own = words.hash[starts[:, None] + np.arange(LENGTH)]
-    paragraph = mix((own * _ODD[:LENGTH]).sum(axis=1, dtype=np.uint64))
-    size = LENGTH - WIDTH + 1
-    shingles = mix(sum((own[:, k:k + size] * _ODD[k] for k in range(1, WIDTH)), own[:, :size] * _ODD[0]))
-    return paragraph, shingles
-
-
-def _rows_of(words: Words, starts: np.ndarray) -> np.ndarray:
-    return np.searchsorted(words.first, starts, "right") - 1
-
-
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different paragraph of each document with its band keys."""
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor with its place; ``fresh`` is 1 for the first of equal ones in a text."""
     for batch in batches:
         for row, _, words in words_of(batch.column("text")):
-            starts = paragraph_starts(words)
-            paragraph, shingles = _shingles(words, starts)
-            at = _rows_of(words, starts)
-            once = np.sort(np.unique(paragraph + mix(at.astype(np.uint64)), return_index=True)[1])
-            paragraph, shingles, at, starts = (x[once] for x in (paragraph, shingles, at, starts))
-            keys = []
-            for k in range(BANDS):
-                low = [(shingles * _ODD[32 + k * ROWS + r]).min(axis=1, initial=(1 << 64) - 1) * _ODD[k * ROWS + r]
-                       for r in range(ROWS)]
-                keys.append(pa.array(mix(sum(low[1:], low[0])).view(np.int64)))
-            document = pa.array(at + row)
+            starts = anchor_starts(words)
+            at = np.searchsorted(words.first, starts, "right") - 1
+            key = mix((words.hash[starts[:, None] + np.arange(LENGTH)] * _ODD[:LENGTH]).sum(axis=1, dtype=np.uint64))
+            fresh = np.zeros(len(key), np.int32)
+            fresh[np.unique(key + mix(at.astype(np.uint64)), return_index=True)[1]] = 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(document), batch.column("text_hash").take(document),
-                 pa.array((starts - words.first[at]).astype(np.int32)),
-                 pa.array(paragraph.view(np.int64)), *keys],
-                names=["id", "text_hash", "first_word", "paragraph", *(f"band_{k}" for k in range(BANDS))])
+                [pa.array(key.view(np.int64)), batch.column("text_hash").take(pa.array(at + row)),
+                 pa.array((starts - words.first[at]).astype(np.int32)), pa.array(fresh)],
+                names=["key", "text_hash", "word", "fresh"])
 
 
-def _wanted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the paragraphs that begin at the given words of each text.
+def stretches(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Paragraphs (first word, words) from the shared anchors of one text, given as (word, level) in order.
 
-    Half of each hash is enough to tell the few shingles of two paragraphs
-    apart: they are confused in one pair of ten million.
+    Anchors of one level without words between them are a paragraph.  Where
+    the same level resumes after at most ``GAP`` words, the whole is a further
+    paragraph.
+    """
+    runs: list[list[int]] = []
+    for word, level in anchors:
+        if runs and runs[-1][2] == level and word <= runs[-1][1]:
+            runs[-1][1] = word + LENGTH
+        else:
+            runs.append([word, word + LENGTH, level])
+    found = {(first, end) for first, end, _ in runs}
+    joined: list[list[int]] = []
+    for first, end, level in runs:
+        for back in (1, 2):
+            if len(joined) >= back and joined[-back][2] == level and first <= joined[-back][1] + GAP:
+                del joined[len(joined) - back + 1:]
+                joined[-1][1] = end
+                break
+        else:
+            joined.append([first, end, level])
+    found |= {(first, end) for first, end, _ in joined}
+    return [(first, end - first) for first, end in sorted(found)]
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The paragraphs of each text with their words, and hashes of the words around them.
+
+    ``before`` and ``after`` hold one hash per number of words, from the
+    paragraph outwards, so two places agree on as many words as hashes.
     """
     for batch in batches:
-        for row, end, words in words_of(batch.column("text")):
-            asked = batch.column("first_words").slice(row, end - row)
-            starts = asked.flatten().to_numpy() + np.repeat(words.first[:-1], asked.value_lengths().to_numpy())
-            paragraph, shingles = _shingles(words, starts)
-            bounds = np.arange(len(starts) + 1, dtype=np.int32) * shingles.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paragraph.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))],
-                names=["paragraph", "shingles"])
+        texts = batch.column("text")
+        for row, end, words in words_of(texts):
+            out = []
+            for k in range(row, end):
+                low, high = words.first[k - row], words.first[k - row + 1]
+                data = texts[k].as_py().encode()
+                for first, n in stretches([(a["word"], a["level"]) for a in batch.column("anchors")[k].as_py()]):
+                    start = low + first
+                    stop = start + n
+                    own = words.hash[start:stop]
+                    name = mix(np.atleast_1d((mix(own + np.arange(n, dtype=np.uint64))).sum(dtype=np.uint64)))
+                    sides = [words.hash[max(low, start - AROUND):start][::-1], words.hash[stop:min(high, stop + AROUND)]]
+                    sides = [(mix(np.cumsum(side * _ODD[:len(side)], dtype=np.uint64)) >> np.uint64(33)).astype(np.int32) for side in sides]
+                    out.append((batch.column("text_hash")[k].as_py(), first, n, int(name.view(np.int64)[0]),
+                                data[words.start[start]:words.end[stop - 1]].decode(), *sides))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out) if out else [()] * 7, kinds)],
+                                             names=["text_hash", "first_word", "n_words", "paragraph", "words", "before", "after"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without the paragraphs that are listed for it."""
+    """Each text without the words (first, number) that are listed for it."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
-        out: list[str | None] = []
         for row, end, words in words_of(batch.column("text")):
-            starts = paragraph_starts(words)
-            paragraph, _ = _shingles(words, starts)
-            first = np.searchsorted(starts, words.first)
             for k in range(row, end):
-                own = slice(first[k - row], first[k - row + 1])
-                cut = np.isin(paragraph[own].view(np.int64), batch.column("cut")[k].as_py() or [])
-                if not cut.any():
-                    out.append(texts[k])
+                cuts = batch.column("cut")[k].as_py()
+                if not cuts:
                     continue
-                data, at, kept = texts[k].encode(), 0, []
-                for s in starts[own][cut]:
-                    if words.start[s] > at:
-                        kept.append(data[at:words.start[s]])
-                    at = max(at, words.end[s + LENGTH - 1])
-                out.append(b"".join([*kept, data[at:]]).decode())
+                low, data, at, kept = words.first[k - row], texts[k].encode(), 0, []
+                for first, n in sorted((c["first_word"], c["n_words"]) for c in cuts):
+                    if words.start[low + first] > at:
+                        kept.append(data[at:words.start[low + first]])
+                    at = max(at, words.end[low + first + n - 1])
+                texts[k] = b"".join([*kept, data[at:]]).decode()
         names = [c for c in batch.schema.names if c != "cut"]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(out, pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
-
-
-def _near(own: str, other: str, percent: int) -> F.Column:
-    """Whether two paragraphs have an exact Jaccard similarity of ``percent``."""
-    both = F.size(F.array_intersect(own, other))
-    return 100 * both >= percent * F.size(F.array_union(F.col(own), F.col(other)))
-
-
-def _clusters(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The lowest paragraph that links of similar paragraphs reach, where there is a link."""
-    banded = rows.select("paragraph", F.explode(F.array(*(f"band_{k}" for k in range(BANDS)))).alias("band"))
-    mixed = (banded.groupBy("band").agg(F.min("paragraph").alias("head"), F.max("paragraph").alias("last"))
-             .where("head < last").select("band", "head"))
-    member = stored(banded.distinct().join(mixed, "band"), "buckets")
-    lead = (rows.join(member.select("paragraph").distinct(), "paragraph", "left_semi")
-            .groupBy("paragraph").agg(F.min(F.struct("text_hash", "first_word")).alias("lead"))
-            .groupBy("lead.text_hash").agg(F.collect_list("lead.first_word").alias("first_words")))
-    sets = stored(
-        docs.select("text_hash", "text").join(lead, "text_hash").dropDuplicates(["text_hash"])
-        .select("text", "first_words").mapInArrow(_wanted_shingles, "paragraph long, shingles array<int>"),
-        "shingles")
-    # Both sides of these joins are named alike, so that Spark shuffles the sets once for both.
-    links = stored(
-        member.where("paragraph != head").select("paragraph", "head").distinct()
-        .join(sets.toDF("paragraph", "shingles"), "paragraph").join(sets.toDF("head", "head_shingles"), "head")
-        .where(_near("shingles", "head_shingles", percent)).select("paragraph", "head"), "links")
-    found = components(links)
-    member = (member.join(found.withColumnRenamed("node", "paragraph"), "paragraph", "left")
-              .select("band", "paragraph", F.coalesce("component", "paragraph").alias("component")))
-    split = (member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band"))
-    open_ = stored(member.join(split, "band").join(sets, "paragraph")
-                   .select("band", "paragraph", "component", "shingles"), "open-buckets")
-    one, other = (open_.toDF(*(f"{c}_{side}" for c in open_.columns)) for side in "ab")
-    more = stored(
-        one.join(other, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b"))
-                 & _near("shingles_a", "shingles_b", percent))
-        .select(F.col("paragraph_a").alias("paragraph"), F.col("paragraph_b").alias("head")).distinct(), "links")
-    return found if more.isEmpty() else components(found.union(more))
+            [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
+
+
+def _level(documents: Column) -> Column:
+    """Sharing by about equally many documents: exact for a few, in steps of a fifth beyond."""
+    return F.when(documents <= 8, documents).otherwise(8 + F.floor(4 * F.log2(documents / 8))).cast("int")
 
 
 def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = 80) -> DataFrame:
-    """Paragraphs that two or more documents hold, one row per document and paragraph.
-
-    Columns: the id, ``text_hash``, ``first_word`` and ``n_words`` of its first
-    place in the text (words from 0), ``paragraph`` (a hash of its words),
-    ``passage`` (lowest paragraph of the cluster), ``holder`` (the lowest id
-    with a paragraph of the cluster) and ``removed``, false in the holder.
-    Paragraphs belong together if their sets of 5-word shingles have a Jaccard
-    similarity of ``percent`` or more, directly or in a chain.
-
-    Shared runs of fewer than ``LENGTH + SPACING - 1`` words may go unfound.
-    Null, empty and shorter texts have no paragraphs.  Rows that repeat both
-    id and text are one document; rows without an id are told apart by text.
-    Paragraphs with band keys that no other paragraph has are dropped before
-    anything is joined, and members of a bucket are compared with one of them
-    first, so large groups of copies yield links, not pairs.
+    """Passages of ``LEAST`` words or more that two or more documents hold, one row per document and place.
+
+    Columns: the id, ``text_hash``, ``first_word`` and ``n_words`` of the place
+    (words from 0), ``paragraph`` (a hash of its words), ``passage`` (lowest
+    paragraph of the cluster), ``holder`` (the lowest id with the passage) and
+    ``removed``, false in the holder.  Paragraphs belong together if their sets
+    of 5-word shingles have a Jaccard similarity of ``percent`` or more,
+    directly or in a chain.  A removed place reaches as far on either side as
+    the document agrees with the holder.  Places may overlap, as a passage can
+    be part of a longer one that fewer documents share.
+
+    Null, empty and shorter texts have no passages.  Rows that repeat both id
+    and text are one document; rows without an id are told apart by text.
+    Only anchors that several documents hold are kept, and equal paragraphs
+    are one before they are compared, so large groups of copies yield no pairs.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash"))
-    kind = docs.schema["id"].dataType.simpleString()
-    bands = [f"band_{k}" for k in range(BANDS)]
-    rows = stored(docs.mapInArrow(
-        _paragraphs, f"id {kind}, text_hash long, first_word int, paragraph long, "
-                     + ", ".join(f"{b} long" for b in bands)), "paragraphs")
-    keys = (rows.select(F.explode(F.array(*bands)).alias("band")).groupBy("band").count()
-            .where("count > 1").select("band"))
-    keys = stored(keys, "shared-bands")
-    hit = rows.join(keys.withColumnRenamed("band", bands[0]), bands[0], "left_semi")
-    for k, band in enumerate(bands[1:], 1):
-        earlier = rows.join(keys.withColumnRenamed("band", band), band, "left_semi")
-        for b in bands[:k]:
-            earlier = earlier.join(keys.withColumnRenamed("band", b), b, "left_anti")
-        hit = hit.unionByName(earlier)
-    hit = stored(hit, "shared-paragraphs")
-
-    clusters = _clusters(hit, docs, percent).withColumnRenamed("node", "paragraph")
+    anchors = docs.select("text", "text_hash").mapInArrow(_anchors, "key long, text_hash long, word int, fresh int")
+    levels = (anchors.groupBy("key").agg(F.sum("fresh").alias("documents")).where("documents > 1")
+              .select("key", _level(F.col("documents")).alias("level")))
+    places = stored(anchors.drop("fresh").join(levels, "key").select("text_hash", "word", "level").distinct(),
+                    "shared-anchors")
+    texts = places.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "level"))).alias("anchors"))
+    found = stored(
+        docs.select("text_hash", "text").join(texts, "text_hash").dropDuplicates(["text_hash"]).mapInArrow(
+            _paragraphs, "text_hash long, first_word int, n_words int, paragraph long, words string, "
+                         "before array<int>, after array<int>"), "paragraphs")
+    different = stored(found.groupBy("paragraph").agg(F.first("words").alias("words")), "different-paragraphs")
+    clusters = near_duplicates(different, "paragraph", "words", percent=percent).select(
+        "paragraph", F.col("component_id").alias("passage"))
+
     document = F.struct("id", "text_hash")
-    placed = (hit.join(clusters, "paragraph", "left")
-              .select("id", "text_hash", "first_word", "paragraph",
-                      F.coalesce("component", "paragraph").alias("passage")).distinct())
-    held = (placed.groupBy("passage").agg(F.min(document).alias("lowest"), F.max(document).alias("highest"))
-            .where("lowest < highest").select("passage", "lowest"))
-    return placed.join(held, "passage").select(
-        F.col("id").alias(id_column), "text_hash", "first_word", F.lit(LENGTH).alias("n_words"),
-        "paragraph", "passage", F.col("lowest.id").alias("holder"), (document != F.col("lowest")).alias("removed"))
+    placed = stored(docs.select("id", "text_hash").distinct().join(found.drop("words").join(clusters, "paragraph"), "text_hash"),
+                    "places")
+    around = F.struct(document.alias("document"), "first_word", "before", "after")
+    held = (placed.groupBy("passage").agg(F.min(around).alias("lowest"), F.max(around).alias("highest"))
+            .where("lowest.document < highest.document"))
+    rows = placed.join(held, "passage").withColumn("removed", document != F.col("lowest.document"))
+    other = F.when(F.col("removed"), F.col("lowest")).otherwise(F.col("highest"))
+    more = [F.size(F.array_intersect(side, other[side])) for side in ("before", "after")]
+    return rows.select(
+        F.col("id").alias(id_column), "text_hash", (F.col("first_word") - more[0]).alias("first_word"),
+        (F.col("n_words") + more[0] + more[1]).alias("n_words"), "paragraph", "passage",
+        F.col("lowest.document.id").alias("holder"), "removed").where(F.col("n_words") >= LEAST)
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """``docs`` with every removed paragraph of ``passages`` cut from its text.
+    """``docs`` with every removed place of ``passages`` cut from its text.
 
-    All places of such a paragraph in the document go.  Other columns and
-    texts stay as they are.
+    Other columns and texts stay as they are.
     """
     cut = (passages.where("removed").groupBy(F.col(id_column).alias("cut_id"), "text_hash")
-           .agg(F.collect_set("paragraph").alias("cut")))
+           .agg(F.collect_set(F.struct("first_word", "n_words")).alias("cut")))
     names = docs.columns
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
                         F.xxhash64(text_column).alias("text_hash"))

@@ -22,7 +22,7 @@ from ratingflow.llm.leaks import leaked_items
 from ratingflow.llm.licenses import NAMES, PHRASE_RANK, PHRASES, license_statements, signature_rules
 from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.packing import best_fit, packed_documents
-from ratingflow.llm.passages import LENGTH, SPACING, shared_passages, without_repeats
+from ratingflow.llm.passages import shared_passages, without_repeats
 from ratingflow.llm.pretokens import Pretokenizer
 from ratingflow.llm.text_scores import text_scores
 from ratingflow.llm.token_counts import token_counts
@@ -121,17 +121,39 @@ def test_shared_passages_are_found_and_cut(docs, empty):
     found = shared_passages(docs)
     rows = found.collect()
     assert {5, 6, 7, 8, 10, 11} == {r.doc_id for r in rows if r.doc_id is not None}
-    assert all(r.removed == (r.doc_id == 11) for r in rows if r.doc_id in (10, 11))
+    assert [(r.first_word, r.n_words, r.removed) for r in rows if r.doc_id in (10, 11)].count((90, 70, True)) == 1
     out = without_repeats(docs, found)
     assert out.columns == docs.columns
     texts = {r.doc_id: r.text for r in out.collect()}
     before = odd_texts()
-    run = LENGTH + SPACING
-    assert not shingles(texts[10], run) & shingles(texts[11], run)
+    assert texts[11].split() == before[11].split()[:90] + before[11].split()[160:]
     assert all(texts[k] == t for k, t in enumerate(before) if k not in (5, 6, 7, 8, 11))
     assert shared_passages(empty).count() == 0
 
 
+def test_shared_passages_of_any_length_and_with_altered_words(spark):
+    """Against the places where passages were put: exact ones are cut whole, altered ones nearly always found."""
+    rng = random.Random(3)
+    rows, put = [], []
+    for n, altered in [(30, 0), (52, 0), (52, 1), (60, 1), (100, 2)]:
+        for _ in range(30):
+            passage = words(rng, n).split()
+            other, before = list(passage), words(rng, rng.randint(0, 90)).split()
+            for k in range(altered):
+                other[(k + 1) * n // (altered + 1)] = f"altered{k}"
+            rows.append((len(rows), " ".join([*words(rng, rng.randint(0, 90)).split(), *passage, words(rng, rng.randint(1, 90))])))
+            put.append((len(rows), len(before), n, altered))
+            rows.append((len(rows), " ".join([*before, *other, words(rng, rng.randint(1, 90))])))
+    cut: dict = defaultdict(set)
+    for r in shared_passages(spark.createDataFrame(rows, "doc_id int, text string")).where("removed").collect():
+        cut[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
+    exact = {doc: set(range(first, first + n)) for doc, first, n, altered in put if not altered}
+    assert {doc: cut[doc] for doc in exact} == exact
+    near = [(cut[doc], set(range(first, first + n))) for doc, first, n, altered in put if altered]
+    assert all(found <= place for found, place in near)
+    assert sum(len(found) >= 0.4 * len(place) for found, place in near) >= 0.9 * len(near)
+
+
 def test_leaks_tolerate_replaced_words(spark, docs, empty):
     rng = random.Random(12)
     item, other = words(rng, 40).split(), words(rng, 40)
