@@ -54,12 +54,11 @@ def extracted_texts(pages: DataFrame, html_column: str = "html") -> DataFrame:
     input is replaced.
 
     The labeller is trained first, on pages that are put together from the
-    words of at most ``SAMPLE`` pages in many layouts, so what their main text
+    words of the first ``SAMPLE`` pages in many layouts, so what their main text
     is needs no labels.
     """
     html = F.col(html_column)
-    stock = (pages.where(F.length(html) <= LONGEST).select(html.alias("page"))
-             .orderBy(F.xxhash64("page"), "page").limit(SAMPLE).collect())
+    stock = pages.where(F.length(html) <= LONGEST).select(html.alias("page")).limit(SAMPLE).collect()
     labeller = fitted_labeller([b.text for row in stock for b in text_blocks(row.page, Paths())]) if stock else BlockLabeller()
     shared = pages.sparkSession.sparkContext.broadcast(labeller.p)
     kept = [c for c in pages.columns if c != "text"]

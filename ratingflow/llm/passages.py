@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.near_duplicates import near_duplicates
-from ratingflow.llm.tables import stored
+from ratingflow.llm.tables import settled, stored
 from ratingflow.llm.words import Words, mix, words_of
 
 #: Words of an anchor, and positions of which one at least begins an anchor: any
@@ -175,8 +175,9 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash"))
     anchors = docs.select("text", "text_hash").mapInArrow(_anchors, "key long, text_hash long, word int, fresh int")
-    levels = (anchors.groupBy("key").agg(F.sum("fresh").alias("documents")).where("documents > 1")
-              .select("key", _level(F.col("documents")).alias("level")))
+    # Stored, so that the join shuffles both sides and can split an anchor that very many documents hold.
+    levels = stored(anchors.groupBy("key").agg(F.sum("fresh").alias("documents")).where("documents > 1")
+                    .select("key", _level(F.col("documents")).alias("level")), "anchor-levels")
     places = stored(anchors.drop("fresh").join(levels, "key").select("text_hash", "word", "level").distinct(),
                     "shared-anchors")
     texts = places.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "level"))).alias("anchors"))
@@ -184,9 +185,9 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
         docs.select("text_hash", "text").join(texts, "text_hash").dropDuplicates(["text_hash"]).mapInArrow(
             _paragraphs, "text_hash long, first_word int, n_words int, paragraph long, words string, "
                          "before array<int>, after array<int>"), "paragraphs")
-    different = stored(found.groupBy("paragraph").agg(F.first("words").alias("words")), "different-paragraphs")
-    clusters = near_duplicates(different, "paragraph", "words", percent=percent).select(
-        "paragraph", F.col("component_id").alias("passage"))
+    different = found.groupBy("paragraph").agg(F.first("words").alias("words"))
+    clusters = settled(lambda: near_duplicates(stored(different, "different-paragraphs"), "paragraph", "words", percent=percent)
+                       .select("paragraph", F.col("component_id").alias("passage")), "clusters")
 
     document = F.struct("id", "text_hash")
     placed = stored(docs.select("id", "text_hash").distinct().join(found.drop("words").join(clusters, "paragraph"), "text_hash"),
