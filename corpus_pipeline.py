@@ -14,7 +14,7 @@ from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.packing import packed_documents
 from ratingflow.llm.passages import shared_passages, without_repeats
 from ratingflow.llm.queries import CAPACITY, fold, table, tokenizer_file
-from ratingflow.llm.tables import stored
+from ratingflow.llm.tables import settled, stored
 from ratingflow.llm.toxicity import toxicity_scores
 
 
@@ -34,13 +34,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id", "text_hash")
+    kept = settled(lambda: near_duplicates(docs).where("kept").select("doc_id", "text_hash"), "kept-documents")
     return _keep(docs, kept).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with passages that an earlier document holds cut out."""
-    return without_repeats(docs, stored(shared_passages(docs), "passages"))
+    """All documents, with passages that a document of lower id holds cut out."""
+    return without_repeats(docs, settled(lambda: shared_passages(docs), "passages"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
