@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from ratingflow.llm.words import mix, powers_to
 
 #: Characters of text that are worked on at once; longer texts are taken alone.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 #: Different pre-tokens that a process keeps; beyond that it starts anew.
 KEPT = 2_000_000
 
@@ -65,6 +65,7 @@ class Pretokenizer:
         self.classes = character_classes(self.tokenizer)
         special = [t["content"] for t in parts["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+        self.holds_ids = False
         self.forget()
 
     def forget(self) -> None:
@@ -137,8 +138,9 @@ class Pretokenizer:
 
     def look_up(self, hashes: np.ndarray, part: Callable[[int], str], with_ids: bool) -> np.ndarray:
         """Where the tables of this object hold each hashed part; ``part`` gives new ones, to be tokenized."""
-        if len(self.known) > KEPT:
+        if len(self.known) > KEPT or with_ids != self.holds_ids:
             self.forget()
+            self.holds_ids = with_ids
         different, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, different)
         new = np.ones(len(different), bool)

@@ -356,3 +356,13 @@ def test_text_scores_learn_what_follows_what_from_all_texts(spark):
     got = {r.doc_id: r.score for r in text_scores(
         table, F.col("doc_id") < 1000, tokenizer_path("byte_bpe_50k.json"), END_ID, sample=1).collect()}
     assert all(got[1000 + k] > got[2000 + k] + 2 for k in range(10))
+
+
+def test_counting_and_encoding_share_a_tokenizer():
+    path = tokenizer_path("byte_bpe_50k.json")
+    own, plain = Pretokenizer(path), Tokenizer.from_file(path)
+    texts = ["Some words here.", "and some more words", None]
+    want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert own.counts(texts).tolist() == [len(ids) for ids in want]
+        assert [ids.tolist() for ids in own.encoded(texts)] == want
