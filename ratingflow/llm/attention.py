@@ -10,14 +10,16 @@ from ratingflow.llm.clusters import means, squared
 
 #: Tokens of a context window, and how many of them a window after the first one scores.
 WINDOW, STRIDE = 32, 24
-WIDTH, HIDDEN = 16, 16
+WIDTH, HIDDEN = 16, 32
 #: Classes of their own for the most frequent tokens, and shared ones for the rest.
 SINGLE, SHARED = 96, 160
+#: The next class is predicted in two steps: one of so many branches, then one of as many classes of that branch.
+BRANCHES = 16
 #: Neighbours that are told apart: the frequent tokens and the rest, before and after.
 PLACES = 2 * (SINGLE + 1)
 STEPS, BATCH, RATE = 500, 96, 0.01
-#: Windows that are scored at once.
-SCORED = 32
+#: Windows that are read at once, and tokens whose next class is weighed at once: what a core's cache holds.
+SCORED, TOGETHER = 32, 4096
 
 _DISTANCE = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None]
 _AHEAD = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
@@ -66,6 +68,24 @@ def classes(own: np.ndarray, around: np.ndarray) -> np.ndarray:
     return group
 
 
+def _slope(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Slope of the negative log probability of the wanted entry, along the last axis."""
+    d = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    d /= d.sum(axis=-1, keepdims=True)
+    np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) - 1, -1)
+    return d
+
+
+def _log_chance(hidden: np.ndarray, out: np.ndarray, before: np.ndarray, given: np.ndarray,
+                wanted: np.ndarray) -> np.ndarray:
+    """Log probability of each wanted entry: ``hidden @ out`` plus the row of ``before`` for the given class."""
+    logits = hidden @ out
+    logits += np.take(before, given, axis=0, mode="clip")
+    own = logits[np.arange(len(logits)), wanted]
+    np.exp(logits, out=logits)  # tanh bounds the hidden values, so this stays finite
+    return own - np.log(logits.sum(axis=1))
+
+
 @dataclass
 class Model:
     """Attention over the classes of earlier tokens, which predicts the next class.
@@ -74,6 +94,8 @@ class Model:
     of the id within its class, from counts over the whole corpus.
     ``follows`` holds the log frequency of each class after each other one,
     also over the whole corpus; attention learns what earlier tokens add to it.
+    A prediction is the branch of the next class and then the class within it,
+    so a token costs two choices among ``BRANCHES`` rather than one among all.
     """
 
     group: np.ndarray
@@ -88,20 +110,29 @@ class Model:
         share = np.log(smooth / np.bincount(group, smooth, SINGLE + SHARED)[group])
         rng, n = np.random.default_rng(5), SINGLE + SHARED
         shapes = {"embed": (n, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-                  "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "out": (HIDDEN, n)}
+                  "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "out": (HIDDEN, n), "branch": (HIDDEN, BRANCHES)}
         weights = {k: (rng.standard_normal(s) / s[0] ** 0.5).astype(np.float32) for k, s in shapes.items()}
         weights["embed"] *= np.float32(n ** 0.5)
-        weights["out"] *= np.float32(0.1)
+        for name in ("out", "branch"):
+            weights[name] *= np.float32(0.1)
         mass = np.bincount(group, smooth, n)
         follows = pairs + 5 * mass / mass.sum() + 1e-3
         follows = np.log(follows / follows.sum(axis=1, keepdims=True)).astype(np.float32)
         weights |= {"near": np.zeros(WINDOW, np.float32), "bias": np.zeros(n, np.float32)}
         return cls(group, share.astype(np.float32), follows, weights)
 
-    def _hidden(self, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _branches(self) -> np.ndarray:
+        """Log frequency of each branch after each class."""
+        return np.log(np.exp(self.follows).reshape(len(self.follows), BRANCHES, -1).sum(axis=2))
+
+    def _projected(self) -> list[np.ndarray]:
+        """What each class asks, offers, passes on and keeps: one row for each class."""
         w = self.weights
-        x = w["embed"][classes]
-        q, k, v, own = ((w["embed"] @ w[name])[classes] for name in ("query", "key", "value", "own"))
+        return [w["embed"] @ w[name] for name in ("query", "key", "value", "own")]
+
+    def _hidden(self, classes: np.ndarray, projected: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        w = self.weights
+        q, k, v, own = (np.take(rows, classes, axis=0, mode="clip") for rows in projected)
         a = q @ k.transpose(0, 2, 1)
         a *= np.float32(WIDTH ** -0.5)
         a += w["near"][np.maximum(_DISTANCE, 0)] + _AHEAD
@@ -110,7 +141,7 @@ class Model:
         a /= a.sum(axis=2, keepdims=True)
         z = a @ v
         own += (z.reshape(-1, WIDTH) @ w["seen"]).reshape(own.shape)
-        return x, q, k, v, a, z, np.tanh(own, out=own)
+        return q, k, v, a, z, np.tanh(own, out=own)
 
     def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray, steps: int = STEPS,
               most: float = RATE) -> None:
@@ -119,19 +150,24 @@ class Model:
         w = self.weights
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         rng = np.random.default_rng(6)
+        branches = self._branches()
         for step in range(1, steps + 1):
             own = rng.integers(0, len(given), BATCH)
             c, y, m = given[own], wanted[own], counted[own]
-            x, q, k, v, a, z, h = self._hidden(c)
-            logits = h @ w["out"] + w["bias"] + self.follows[c]
-            logits -= logits.max(axis=2, keepdims=True)
-            d = np.exp(logits)
-            d /= d.sum(axis=2, keepdims=True)
-            np.put_along_axis(d, y[..., None], np.take_along_axis(d, y[..., None], 2) - 1, 2)
-            d *= (m / max(m.sum(), 1))[..., None].astype(np.float32)
+            x = w["embed"][c]
+            q, k, v, a, z, h = self._hidden(c, self._projected())
+            weight = (m / max(m.sum(), 1))[..., None].astype(np.float32)
+            branch = y // (len(self.follows) // BRANCHES)
+            d_branch = _slope(h @ w["branch"] + branches[c], branch) * weight
+            leaves = (h @ w["out"] + w["bias"] + self.follows[c]).reshape(*c.shape, BRANCHES, -1)
+            leaves = np.take_along_axis(leaves, branch[..., None, None], 2)[..., 0, :]
+            d = np.zeros((*c.shape, BRANCHES, leaves.shape[-1]), np.float32)
+            np.put_along_axis(d, branch[..., None, None],
+                              (_slope(leaves, y % leaves.shape[-1]) * weight)[..., None, :], 2)
+            d = d.reshape(*c.shape, -1)
             flat = lambda t: t.reshape(-1, t.shape[-1])
-            g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
-            dh = (d @ w["out"].T) * (1 - h * h)
+            g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0), "branch": flat(h).T @ flat(d_branch)}
+            dh = (d @ w["out"].T + d_branch @ w["branch"].T) * (1 - h * h)
             g |= {"own": flat(x).T @ flat(dh), "seen": flat(z).T @ flat(dh)}
             dz = dh @ w["seen"].T
             da = dz @ v.transpose(0, 2, 1)
@@ -158,18 +194,26 @@ class Model:
         """
         at, _, scored = windows(lengths)
         given, target = self.group[given], self.group[wanted]
-        out = self.share[wanted].astype(np.float64)
-        follows = self.follows + self.weights["bias"]
-        # Memory that is used again: fresh arrays of this size cost more than the arithmetic.
-        room = np.empty((2, SCORED * WINDOW, SINGLE + SHARED), np.float32)
+        hidden = np.empty((len(given), HIDDEN), np.float32)
+        projected = self._projected()
         for k in range(0, len(at), SCORED):
-            place = at[k:k + SCORED]
-            h = self._hidden(given[place])[-1][scored[k:k + SCORED]]
-            place = place[scored[k:k + SCORED]]
-            logits, after = room[:, :len(place)]
-            np.matmul(h, self.weights["out"], out=logits)
-            logits += np.take(follows, given[place], axis=0, out=after, mode="clip")
-            own = logits[np.arange(len(place)), target[place]]
-            np.exp(logits, out=logits)  # tanh bounds the hidden values, so this stays finite
-            out[place] += own - np.log(logits.sum(axis=1))
+            own = scored[k:k + SCORED]
+            hidden[at[k:k + SCORED][own]] = self._hidden(given[at[k:k + SCORED]], projected)[-1][own]
+
+        size = len(self.follows) // BRANCHES
+        branch, leaf = target // size, target % size
+        out, branches = self.share[wanted].astype(np.float64), self._branches()
+        for k in range(0, len(out), TOGETHER):
+            some = slice(k, k + TOGETHER)
+            out[some] += _log_chance(hidden[some], self.weights["branch"], branches, given[some], branch[some])
+        # Tokens that share a branch share its weights.
+        order = np.argsort(branch.astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(branch, minlength=BRANCHES))
+        follows = self.follows + self.weights["bias"]
+        for b, end in enumerate(ends):
+            own = slice(b * size, (b + 1) * size)
+            weights, before = self.weights["out"][:, own], np.ascontiguousarray(follows[:, own])
+            for k in range(ends[b - 1] if b else 0, end, TOGETHER):
+                place = order[k:min(k + TOGETHER, end)]
+                out[place] += _log_chance(hidden[place], weights, before, given[place], leaf[place])
         return out
