@@ -10,93 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.license_rules import FORMS, NAMES, PHRASES, SHORT_NAMES, TEXTS
+
 #: What stands between words: ASCII that is neither digit nor letter.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Phrases that always count: label, keywords, words.
-PHRASES = [
-    ("mit", "mit", "under the mit license"),
-    ("apache-2", "apache", "apache license version 2"),
-    ("cc-by-nc", "cc", "cc by nc"),
-]
-
-#: Names of licenses in running text: label, keywords, pattern over words parted by one blank.
-#: Whatever a pattern matches holds one of its keywords as a whole word.
-NAMES = [
-    ("0bsd", "0bsd", "0bsd"),
-    ("afl-3", "academic", "academic free license(?: v(?:ersion)?)? ?3(?: 0)?"),
-    ("agpl-3", "agpl agpl3 agplv3", "agpl(?: ?v?3)?(?: 0)?(?: only| or later)?"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public license(?: v(?:ersion)? ?3)?"),
-    ("apache-1", "apache", "apache(?: software)? license(?: version)? 1(?: [01])?"),
-    ("apache-2", "apache apache2", "apache(?: software)?(?: license)?(?: v(?:ersion)?)? ?2(?: 0)?"),
-    ("artistic-2", "artistic", "artistic license(?: 2(?: 0)?)?"),
-    ("boost-1", "boost", "boost software license(?: version 1(?: 0)?)?"),
-    ("bsd-2", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
-    ("bsd-3", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("cc-by", "cc", "cc by(?! (?:sa|n[cd]))(?: [1-4](?: [05])?)?"),
-    ("cc-by-sa", "cc", "cc by sa(?: [1-4](?: [05])?)?"),
-    ("cc-by-nd", "cc", "cc by nd(?: [1-4](?: [05])?)?"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4](?: [05])?)?"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4](?: [05])?)?"),
-    ("cc-by", "creative", "creative commons attribution(?: [1-4](?: [05])?)?(?: international)?"),
-    ("cc-by-sa", "sharealike", "creative commons attribution sharealike(?: [1-4](?: [05])?)?"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution noncommercial(?: [1-4](?: [05])?)?"),
-    ("cc0", "cc0", "cc0(?: 1(?: 0)?)?(?: universal)?"),
-    ("cddl-1", "cddl", "cddl(?: 1(?: [01])?)?"),
-    ("cecill-2", "cecill", "cecill(?: [bc])?(?: 2(?: [01])?)?"),
-    ("ecl-2", "educational", "educational community license(?: version 2(?: 0)?)?"),
-    ("epl-1", "epl", "epl 1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public license(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
-    ("eupl-1", "eupl", "eupl(?: 1(?: [12])?)?"),
-    ("gfdl-1", "documentation", "gnu free documentation license(?: version 1(?: [123])?)?"),
-    ("gpl-2", "gpl gpl2 gplv2", "(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl gpl3 gplv3", "(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
-    ("gpl", "gnu", "gnu general public license(?! v(?:ersion)? ?[123])"),
-    ("gpl-2", "gnu", "gnu general public license v(?:ersion)? ?2(?: 0)?"),
-    ("gpl-3", "gnu", "gnu general public license v(?:ersion)? ?3(?: 0)?"),
-    ("isc", "isc", "isc"),
-    ("lgpl-2", "lgpl lgpl2 lgplv2", "(?:gnu )?lgpl ?v?2(?: [01])?(?: only| or later)?"),
-    ("lgpl-3", "lgpl lgpl3 lgplv3", "(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license(?: version [23](?: [01])?)?"),
-    ("lppl-1", "latex", "latex project public license(?: 1(?: 3[abc]?)?)?"),
-    ("mit", "mit", "(?:mit|mit x11)"),
-    ("mpl-1", "mpl", "mpl 1(?: [01])?"),
-    ("mpl-2", "mozilla", "mozilla public license(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ms-rl", "microsoft", "microsoft reciprocal license"),
-    ("odbl-1", "database", "open database license(?: v?1(?: 0)?)?"),
-    ("ofl-1", "sil", "sil open font license(?: 1(?: 1)?)?"),
-    ("osl-3", "osl", "osl 3(?: 0)?"),
-    ("php-3", "php", "php license(?: version)? 3(?: 01)?"),
-    ("psf-2", "psf", "psf(?: license)?(?: version)?(?: 2(?: 0)?)?"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("upl-1", "upl", "upl 1(?: 0)?"),
-    ("wtfpl", "wtfpl", "wtfpl(?: version 2)?"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("zpl-2", "zope", "zope public license(?: 2(?: [01])?)?"),
-]
-
-#: Ways to name a license: pattern around the name, how sure it is, rank.
-FORMS = [
-    ("spdx license identifier {}", 0.99, 3),
-    ("(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?{}(?: license)?", 0.95, 3),
-    ("(?:covered by|subject to|under) (?:the )?(?:terms of (?:the )?)?{} license", 0.9, 2),
-    ("license {}", 0.8, 2),
-    ("{} licensed?", 0.7, 1),
-]
-
-#: Rank and sureness of the phrases, which nothing suppresses.
+#: What the shorthands in patterns stand for.
+SHORTHANDS = {"<l>": "licen[sc]e", "<v>": "(?:(?: v(?:ersion)?)? | ?v?)", "<w>": " (?:v ?|version )?"}
+#: After a short name in a form: the name goes on, and the rule for the longer one decides.
+GOES_ON = "(?! (?:licen[sc]e|software|style|zero|no|v|version|v?[0-9][^ ]*)(?![^ ]))"
+
+#: Rank and sureness of each kind of rule.  Nothing suppresses the phrases.
 PHRASE_RANK, PHRASE_SURE = 4, 0.9
+TEXT_RANK, TEXT_SURE = 3, 0.95
+NAME_RANK, NAME_SURE = 2, 0.9
+FORM_RANK, FORM_SURE = 1, 0.8
+
+
+def written_out(pattern: str) -> str:
+    """A pattern with its shorthands replaced."""
+    for short, long in SHORTHANDS.items():
+        pattern = pattern.replace(short, long)
+    return pattern
 
 
 def signature_rules() -> list[tuple[str, str, str, float, int]]:
     """All rules in order: label, keywords, pattern, how sure it is, rank."""
-    rules = [(label, keywords, words, PHRASE_SURE, PHRASE_RANK) for label, keywords, words in PHRASES]
-    rules += [(label, keywords, form.format(name), sure, rank)
-              for form, sure, rank in FORMS for label, keywords, name in NAMES]
-    return [(label, keywords, rf"(?<![^ ]){pattern}(?![^ ])", sure, rank)
+    rules = [(*rule, PHRASE_SURE, PHRASE_RANK) for rule in PHRASES]
+    rules += [(*rule, TEXT_SURE, TEXT_RANK) for rule in TEXTS]
+    rules += [(*rule, NAME_SURE, NAME_RANK) for rule in NAMES]
+    rules += [(label, keywords, form.format(name + GOES_ON * form.endswith("{}")), FORM_SURE, FORM_RANK)
+              for form in FORMS for label, keywords, name in SHORT_NAMES]
+    return [(label, keywords, rf"(?<![^ ]){written_out(pattern)}(?![^ ])", sure, rank)
             for label, keywords, pattern, sure, rank in rules]
 
 

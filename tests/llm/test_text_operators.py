@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
 from ratingflow.llm.leaks import leaked_items
-from ratingflow.llm.licenses import NAMES, PHRASE_RANK, PHRASES, license_statements, signature_rules
+from ratingflow.llm.license_rules import NAMES, PHRASES, SHORT_NAMES, TEXTS
+from ratingflow.llm.licenses import PHRASE_RANK, license_statements, signature_rules, written_out
 from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.packing import best_fit, packed_documents
 from ratingflow.llm.passages import shared_passages, without_repeats
@@ -210,6 +211,8 @@ def matches(pattern: str) -> list[str]:
             match str(kind):
                 case "LITERAL":
                     own = [chr(value)]
+                case "NOT_LITERAL":
+                    own = ["x"]
                 case "IN":
                     own = [chr(c) for how, v in value for c in (range(v[0], v[1] + 1) if str(how) == "RANGE" else [v])]
                 case "SUBPATTERN":
@@ -227,8 +230,8 @@ def matches(pattern: str) -> list[str]:
 
 
 def test_license_rules_run_on_all_that_they_match(spark):
-    for label, keywords, pattern in [*PHRASES, *NAMES]:
-        assert all(set(keywords.split()) & set(text.split()) for text in matches(pattern)), (label, pattern)
+    for label, keywords, pattern in [*PHRASES, *TEXTS, *NAMES, *SHORT_NAMES]:
+        assert all(set(keywords.split()) & set(text.split()) for text in matches(written_out(pattern))), (label, pattern)
     names = {"GPLv2": "gpl-2", "GPL3": "gpl-3", "GPLv3": "gpl-3", "LGPLv2.1": "lgpl-2", "LGPLv3": "lgpl-3",
              "AGPLv3": "agpl-3", "Apache2": "apache-2"}
     table = spark.createDataFrame([(k, f"Licensed under {k}") for k in names], "name string, text string")
@@ -236,6 +239,34 @@ def test_license_rules_run_on_all_that_they_match(spark):
         k: [label] for k, label in names.items()}
 
 
+def test_license_labels(spark):
+    # Notices as they stand in public licenses, and sentences made up around their names.
+    wanted = {
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version": "gpl-2",
+        "Licensed under the GPL": "gpl", "BSD License": "bsd", "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3", "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2", "SPDX-License-Identifier: ISC": "isc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"Software\")": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products": "bsd-3",
+        "Mozilla Public License 1.1": "mpl-1", "Mozilla Public License, v. 2.0": "mpl-2",
+        "Eclipse Public License 1.0": "epl-1", "Eclipse Public License - v 2.0": "epl-2",
+        "Artistic License 1.0": "artistic-1", "the Artistic License 2.0": "artistic-2",
+        "Licensed under the Apache License": "apache", "Licensed under the Apache License, Version 1.1": "apache-1",
+        "GNU Lesser General Public License v2.1": "lgpl-2", "GNU Affero General Public License v3.0": "agpl-3",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "CC BY-NC-ND 4.0": "cc-by-nc,cc-by-nc-nd",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+        "released under the MIT licence": "mit", "GNU General Public License": "gpl", "License: MIT": "mit",
+        "a driver's license from MIT": "", "python and ruby under apache attack": "",
+    }
+    table = spark.createDataFrame(list(wanted), "string").toDF("text")
+    got = {r.text: ",".join(sorted({s.label for s in r.licenses})) for r in license_statements(table).collect()}
+    assert got == wanted
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pretokens_give_the_tokenizers_ids(name):
     rng = random.Random(2)
