@@ -25,18 +25,18 @@ _DISTANCE = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None]
 _AHEAD = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(lengths: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts that lie one after another.
 
     Returns the position of each window's tokens, whether they exist, and
     whether this window scores them; every token is scored by one window.
     """
-    count = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+    count = 1 + np.maximum(0, -(-(lengths - WINDOW) // stride))
     text = np.repeat(np.arange(len(lengths)), count)
     number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    within = number[:, None] * STRIDE + np.arange(WINDOW)
+    within = number[:, None] * stride + np.arange(WINDOW)
     exists = within < lengths[text][:, None]
-    scored = exists & ((number[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
+    scored = exists & ((number[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - stride))
     first = np.cumsum(lengths) - lengths
     return np.where(exists, first[text][:, None] + within, 0), exists, scored
 
@@ -86,6 +86,28 @@ def _log_chance(hidden: np.ndarray, out: np.ndarray, before: np.ndarray, given:
     return own - np.log(logits.sum(axis=1))
 
 
+@dataclass
+class Slopes:
+    """Running averages of the slopes of weights and of their squares, which set the length of each step."""
+
+    first: dict[str, np.ndarray]
+    second: dict[str, np.ndarray]
+    steps: int = 0
+
+    @classmethod
+    def of(cls, weights: dict[str, np.ndarray]) -> Slopes:
+        return cls(*({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2)))
+
+    def follow(self, weights: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> None:
+        """Take one step down."""
+        self.steps += 1
+        for name, slope in slopes.items():
+            self.first[name] += 0.1 * (slope - self.first[name])
+            self.second[name] += 0.01 * (slope * slope - self.second[name])
+            weights[name] -= (rate * (self.first[name] / (1 - 0.9 ** self.steps))
+                              / (np.sqrt(self.second[name] / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
 @dataclass
 class Model:
     """Attention over the classes of earlier tokens, which predicts the next class.
@@ -143,48 +165,53 @@ class Model:
         own += (z.reshape(-1, WIDTH) @ w["seen"]).reshape(own.shape)
         return q, k, v, a, z, np.tanh(own, out=own)
 
-    def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray, steps: int = STEPS,
-              most: float = RATE) -> None:
-        """Fit to windows of token ids: ``given`` ones, the next ones, and which count."""
+    def train(self, given: np.ndarray, wanted: np.ndarray, counted: np.ndarray, steps: int | None = None,
+              most: float = RATE, slopes: Slopes | None = None) -> None:
+        """Fit to windows of token ids: ``given`` ones, the next ones, and which count.
+
+        Without ``steps`` every window is read once.  ``slopes`` carries the
+        averages of earlier calls on, so that windows can come in portions.
+        """
         given, wanted = self.group[given], self.group[wanted]
-        w = self.weights
-        first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+        w, n = self.weights, len(self.follows)
+        slopes = slopes or Slopes.of(w)
         rng = np.random.default_rng(6)
-        branches = self._branches()
+        branches, size = self._branches(), n // BRANCHES
+        once = None if steps else rng.permutation(len(given))
+        steps = steps or -(-len(given) // BATCH)
+        flat = lambda t: t.reshape(-1, t.shape[-1])
         for step in range(1, steps + 1):
-            own = rng.integers(0, len(given), BATCH)
+            own = rng.integers(0, len(given), BATCH) if once is None else once[(step - 1) * BATCH:step * BATCH]
             c, y, m = given[own], wanted[own], counted[own]
             x = w["embed"][c]
             q, k, v, a, z, h = self._hidden(c, self._projected())
-            weight = (m / max(m.sum(), 1))[..., None].astype(np.float32)
-            branch = y // (len(self.follows) // BRANCHES)
-            d_branch = _slope(h @ w["branch"] + branches[c], branch) * weight
-            leaves = (h @ w["out"] + w["bias"] + self.follows[c]).reshape(*c.shape, BRANCHES, -1)
-            leaves = np.take_along_axis(leaves, branch[..., None, None], 2)[..., 0, :]
-            d = np.zeros((*c.shape, BRANCHES, leaves.shape[-1]), np.float32)
-            np.put_along_axis(d, branch[..., None, None],
-                              (_slope(leaves, y % leaves.shape[-1]) * weight)[..., None, :], 2)
-            d = d.reshape(*c.shape, -1)
-            flat = lambda t: t.reshape(-1, t.shape[-1])
-            g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0), "branch": flat(h).T @ flat(d_branch)}
-            dh = (d @ w["out"].T + d_branch @ w["branch"].T) * (1 - h * h)
+            weight = (m / max(m.sum(), 1)).reshape(-1, 1).astype(np.float32)
+            before, hidden = c.ravel(), flat(h)
+            branch, leaf = np.divmod(y.ravel(), size)
+            d_branch = _slope(hidden @ w["branch"] + branches[before], branch) * weight
+            g = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"]), "branch": hidden.T @ d_branch}
+            dh = d_branch @ w["branch"].T
+            # Tokens that share a branch share its weights.
+            order = np.argsort(branch.astype(np.uint8), kind="stable")
+            for b, some in enumerate(np.split(order, np.cumsum(np.bincount(branch, minlength=BRANCHES))[:-1])):
+                part = slice(b * size, (b + 1) * size)
+                d = _slope(hidden[some] @ w["out"][:, part] + w["bias"][part] + self.follows[before[some], part],
+                           leaf[some]) * weight[some]
+                g["out"][:, part], g["bias"][part] = hidden[some].T @ d, d.sum(0)
+                dh[some] += d @ w["out"][:, part].T
+            dh = dh.reshape(h.shape) * (1 - h * h)
             g |= {"own": flat(x).T @ flat(dh), "seen": flat(z).T @ flat(dh)}
-            dz = dh @ w["seen"].T
+            dz = (flat(dh) @ w["seen"].T).reshape(z.shape)
             da = dz @ v.transpose(0, 2, 1)
             ds = a * (da - (da * a).sum(axis=2, keepdims=True))
             g["near"] = np.bincount(np.maximum(_DISTANCE, 0).ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32)
             ds *= np.float32(WIDTH ** -0.5)
             dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-            g |= {n: flat(x).T @ flat(t) for n, t in (("query", dq), ("key", dk), ("value", dv))}
-            dx = dh @ w["own"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-            g["embed"] = np.zeros_like(w["embed"])
-            np.add.at(g["embed"], c.ravel(), flat(dx))
-            rate = most * min(1, 2 * (1 - step / (steps + 1)))
-            for name, slope in g.items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope * slope - second[name])
-                w[name] -= (rate * (first[name] / (1 - 0.9 ** step))
-                            / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            g |= {name: flat(x).T @ flat(t) for name, t in (("query", dq), ("key", dk), ("value", dv))}
+            dx = sum(flat(t) @ w[name].T for name, t in (("own", dh), ("query", dq), ("key", dk), ("value", dv)))
+            places = before[:, None] * WIDTH + np.arange(WIDTH)
+            g["embed"] = np.bincount(places.ravel(), dx.ravel(), n * WIDTH).reshape(n, WIDTH).astype(np.float32)
+            slopes.follow(w, g, most * min(1, 2 * (1 - step / (steps + 1))))
 
     def score(self, given: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log probability of each wanted token of the joined texts.

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.attention import (BATCH, PLACES, RATE, SHARED, SINGLE, WINDOW, Model, classes, frequent, neighbours,
-                                      windows)
+from ratingflow.llm.attention import (PLACES, RATE, SHARED, SINGLE, STEPS, WINDOW, Model, Slopes, classes, frequent,
+                                      neighbours, windows)
 from ratingflow.llm.pretokens import pretokenizer
 from ratingflow.llm.tables import stored
 from ratingflow.llm.words import Words, buffers, chunks
@@ -19,8 +19,6 @@ from ratingflow.llm.words import Words, buffers, chunks
 MOST_SENT = 1_000_000
 #: Different words that a task counts before it passes their counts on.
 COUNTED = 1_000_000
-#: One of so many training texts tells which tokens stand in similar places, and one of so many trains the weights.
-GROUPED, TRAINED = 16, 100
 #: The end of a text among the word hashes.
 END = np.uint64(1)
 
@@ -80,55 +78,67 @@ def _texts(words: Words, ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tup
     return given, wanted, np.diff(before) + 1
 
 
-def _read(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Given and wanted ids of some texts at a time, and how many each text has."""
+def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The given ids of each text as bytes, four to an id, beside its ``pick``."""
     for batch in batches:
         data, bounds = buffers(batch.column("text"))
         for row, end in chunks(bounds):
             words = Words(data, bounds[row:end + 1])
-            yield _texts(words, *_word_ids(data, bounds[row:end + 1], words, tokenizer), end_id)
+            given, _, lengths = _texts(words, *_word_ids(data, bounds[row:end + 1], words, tokenizer), end_id)
+            ends = np.concatenate([[0], np.cumsum(4 * lengths)]).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(ends), pa.py_buffer(given.astype(np.uint32))])
+            yield pa.RecordBatch.from_arrays([batch.column("pick").slice(row, end - row), ids], names=["pick", "ids"])
+
+
+def _read(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Given and wanted ids of some tokenized texts at a time, and how many each text has."""
+    for batch in batches:
+        data, bounds = buffers(batch.column("ids"))
+        for row, end in chunks(bounds):
+            given = data[bounds[row]:bounds[end]].view(np.uint32).astype(np.int64)
+            # Each text begins with an end, which is also what the text before it ends with.
+            yield given, np.append(given[1:], end_id), np.diff(bounds[row:end + 1]) // 4
 
 
 def _tally(texts: DataFrame, places: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int,
-           tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each of ``size`` places comes up over all neighbouring tokens of ``texts``.
+           end_id: int) -> np.ndarray:
+    """How often each of ``size`` places comes up over all neighbouring tokens of the tokenized ``texts``.
 
     Each task sums its own texts, and Spark sums the tasks.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(size, np.uint32)
-        for given, wanted, _ in _read(batches, tokenizer, end_id):
+        for given, wanted, _ in _read(batches, end_id):
             np.add.at(own, places(given, wanted), np.uint32(1))
         seen = np.flatnonzero(own)
         for k in range(0, len(seen), 1 << 16):
             some = seen[k:k + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(own[some].astype(np.int64))], names=["key", "count"])
 
-    sums = stored(texts.select("text").mapInArrow(counted, "key long, count long")
+    sums = stored(texts.select("ids").mapInArrow(counted, "key long, count long")
                   .groupBy("key").agg(F.sum("count").alias("count")), "token-pairs").toArrow()
     out = np.zeros(size)
     out[sums.column("key").to_numpy()] = sums.column("count").to_numpy()
     return out
 
 
-def _trained(model: Model, texts: DataFrame, tokenizer: str, end_id: int) -> None:
-    """Train a model further on all windows of ``texts``: each task on its own, then the mean of their weights."""
+def _trained(model: Model, texts: DataFrame, end_id: int) -> None:
+    """Train a model further on every token of ``texts``: each task on its own, then the mean of their weights."""
     shapes = {name: w.shape for name, w in model.weights.items()}
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for given, wanted, lengths in _read(batches, tokenizer, end_id):
-            at, exists, _ = windows(lengths)
-            parts.append((given[at], wanted[at], exists))
-        if parts:
-            own = [np.concatenate(x) for x in zip(*parts)]
-            model.train(*own, steps=-(-len(own[0]) // BATCH), most=RATE / 5)
+        slopes, size = Slopes.of(model.weights), 0
+        for given, wanted, lengths in _read(batches, end_id):
+            at, exists, _ = windows(lengths, WINDOW)
+            model.train(given[at], wanted[at], exists, most=RATE / 5, slopes=slopes)
+            size += len(at)
+        if size:
             flat = np.concatenate([model.weights[name].ravel() for name in shapes]).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat * len(own[0])), pa.array(np.full(len(flat), len(own[0])))],
+                [pa.array(np.arange(len(flat))), pa.array(flat * size), pa.array(np.full(len(flat), size))],
                 names=["place", "weight", "windows"])
 
-    means = stored(texts.select("text").mapInArrow(fit, "place long, weight double, windows long")
+    means = stored(texts.select("ids").mapInArrow(fit, "place long, weight double, windows long")
                    .groupBy("place").agg((F.sum("weight") / F.sum("windows")).alias("weight")), "weights").toArrow()
     if means.num_rows:
         flat = means.column("weight").to_numpy()[np.argsort(means.column("place").to_numpy())].astype(np.float32)
@@ -146,10 +156,10 @@ def text_scores(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int
     ASCII blanks, A-Z taken as a-z; null and empty texts are an end alone.
 
     ``score`` is that of a causal self-attention model on the subword ids of
-    the words.  Counts of words, of subwords and of what follows what cover all
-    marked texts.  The classes of subwords come from one of ``GROUPED`` marked
-    texts, ``sample`` at least.  The weights start from a fit to ``sample``
-    texts and are trained on one of ``TRAINED``, by all executors.  Frequent words go to every executor
+    the words.  All it learns comes from all marked texts: counts of words, of
+    subwords and of what follows what, the classes of subwords, and the
+    weights, which every executor trains on its texts.  A fit to ``sample``
+    texts is only where that training starts.  Frequent words go to every executor
     with their counts: no more than ``MOST_SENT`` words can each make up so
     large a part of the corpus.  All other words are joined to theirs.
     """
@@ -175,12 +185,12 @@ def text_scores(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int
     pick = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_003))
     share = min(1.0, sample / max(id_counts[end_id], 1))
 
-    def some(part: float) -> DataFrame:
-        return texts.where(F.col("learn") & (pick < part * 1_000_003)).select("text")
+    tokens = stored(texts.where("learn").select(pick.alias("pick"), "text").mapInArrow(
+        lambda batches: _tokenized(batches, tokenizer, end_id), "pick long, ids binary"), "token-ids")
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Some windows of each sampled text: ids given, ids wanted and whether they count."""
-        for given, wanted, lengths in _read(batches, tokenizer, end_id):
+        for given, wanted, lengths in _read(batches, end_id):
             at, exists, _ = windows(lengths)
             few = np.random.default_rng(len(given)).permutation(len(at))[:8 * len(lengths)]
             at, exists = at[few], exists[few]
@@ -188,16 +198,16 @@ def text_scores(docs: DataFrame, learn_from: Column, tokenizer: str, end_id: int
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in whole], pa.binary())], names=["window"])
 
     own = frequent(id_counts)
-    around = _tally(some(max(share, 1 / GROUPED)), lambda given, wanted: neighbours(own, given, wanted),
-                    len(id_counts) * PLACES, tokenizer, end_id)
+    around = _tally(tokens, lambda given, wanted: neighbours(own, given, wanted), len(id_counts) * PLACES, end_id)
     group, n = classes(own, around.reshape(-1, PLACES)), SINGLE + SHARED
-    pairs = _tally(some(1), lambda given, wanted: group[given] * n + group[wanted], n * n, tokenizer, end_id)
+    pairs = _tally(tokens, lambda given, wanted: group[given] * n + group[wanted], n * n, end_id)
     model = Model.start(id_counts, group, pairs.reshape(n, n))
-    fitted = some(share).mapInArrow(sampled, "window binary").toArrow().column("window").to_pylist()
+    first = tokens.where(F.col("pick") < share * 1_000_003).select("ids")
+    fitted = first.mapInArrow(sampled, "window binary").toArrow().column("window").to_pylist()
     if fitted:
         whole = np.frombuffer(b"".join(fitted), np.int32).reshape(-1, 3, WINDOW).astype(np.int64)
-        model.train(whole[:, 0], whole[:, 1], whole[:, 2].astype(bool))
-        _trained(model, some(1 / TRAINED), tokenizer, end_id)
+        model.train(whole[:, 0], whole[:, 1], whole[:, 2].astype(bool), STEPS)
+    _trained(model, tokens, end_id)
     learned = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

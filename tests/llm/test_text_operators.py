@@ -389,6 +389,19 @@ def test_text_scores_learn_what_follows_what_from_all_texts(spark):
     assert all(got[1000 + k] > got[2000 + k] + 2 for k in range(10))
 
 
+def test_text_scores_learn_longer_contexts_from_each_text(spark):
+    """One text is put in another order that leaves all words and all neighbours as they are, which changes the scores."""
+    rest = [(k, f"the red the old the red number {k}") for k in range(1, 200)]
+
+    def scores(text: str) -> list[float]:
+        table = spark.createDataFrame([(0, text), *rest], "doc_id int, text string").coalesce(1)
+        got = text_scores(table, F.lit(True), tokenizer_path("byte_bpe_50k.json"), END_ID, sample=1)
+        return [r.score for r in got.where("doc_id > 0").orderBy("doc_id").collect()]
+
+    one, other = scores("the red the old " * 15_000), scores("the red " * 15_000 + "the old " * 15_000)
+    assert len(one) == 199 and all(abs(a - b) > 0.01 for a, b in zip(one, other))
+
+
 def test_counting_and_encoding_share_a_tokenizer():
     path = tokenizer_path("byte_bpe_50k.json")
     own, plain = Pretokenizer(path), Tokenizer.from_file(path)
