@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, first = features(batch.column("text"))
+            # The text is taken from its row: a second column of it would double what a task holds.
+            places, first = features(pc.struct_field(batch.column("row"), [names.index(text_column)]))
             g = np.clip(bias + _sums(weights[places].astype(np.float64), first), -30, 30)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(1 / (1 + np.exp(-g)) if n else np.zeros(len(g)))], names=["row", "score"])
@@ -135,5 +137,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     names = [c for c in docs.columns if c != "score"]
     row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
     kind = docs.select(row).schema["row"].dataType.simpleString()
-    return (docs.select(row, F.col(text_column).alias("text")).mapInArrow(score, f"row {kind}, score double")
+    return (docs.select(row).mapInArrow(score, f"row {kind}, score double")
             .select(*(F.col(f"row.`{c}`") for c in names), "score"))

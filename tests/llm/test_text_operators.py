@@ -338,6 +338,14 @@ def test_best_fit_equals_one_piece_at_a_time():
     assert last == len(gaps)
 
 
+def test_toxicity_scoring_holds_each_text_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id int, text string")
+    sent, map_in_arrow = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, *args: sent.append(df.columns) or map_in_arrow(df, *args))
+    assert toxicity_scores(docs, spark.createDataFrame([], "doc_id int, toxic int")).count() == 2
+    assert sent == [["row"]]
+
+
 def test_toxicity_scores_on_held_out_texts(spark, docs, empty):
     rng = random.Random(1)
     bad = ["vilex", "grobu", "nastor"]
