@@ -29,3 +29,11 @@ def test_pairs_are_counted_in_stretches(monkeypatch):
             found[row["movieId"], row["other"]] += row["common"]
     assert len(parts) == 2
     assert found == {(1, 3): 2, (2, 3): 1, (1, 2): 1, (1, 4): 1, (2, 4): 1}
+
+
+def test_more_pairs_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    raters = spark.createDataFrame([(user, movie) for user in range(20) for movie in range(user, user + 10)], "userId long, movieId long")
+    monkeypatch.setattr(similar, "TASK_PAIRS", 50)
+    counts = similar.common_raters(raters)
+    assert counts.rdd.getNumPartitions() == 20 * 55 // 50
+    assert counts.agg({"common": "sum"}).first()[0] == 20 * 45
