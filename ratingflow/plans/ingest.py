report_changes_after_ingest: decode the message log once

Symptom: Comparing the report before and after an ingest parses the JSON of every message up to three times.
Evidence: 2 million messages: the size check of the update, the set of touched keys and the latest versions each scan the whole log and decode it; these three stages take 121 of 150 s of CPU.
Fix: The accepted ratings and movies are written to Parquet once decoded, without the message texts, and the upserts read the columns they need from there.
Effect: at 1 GB of input CPU 2085 -> 1403 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.01 GB, longest task 67 -> 64 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9908 -> 5933 s, shuffle 15.44 -> 15.43 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 12.04 GB, longest task 135 -> 122 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2022 -> 1410 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.01 GB, longest task 62 -> 69 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -19,6 +19,7 @@ from ratingflow.plans.stored import report_over_sql
 from ratingflow.schemas import RATING_KEY, ROUTED_TOPICS, STAR_COLUMNS
 from ratingflow.session import fresh_path
 from ratingflow.sources import tables
+from ratingflow.sources.files import write_and_read
 from ratingflow.sources.store import FeedStore
 from ratingflow.streaming.ingest import QUARANTINE, ingest_log
 
@@ -124,12 +125,17 @@ def movie_genre_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_changes_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows the log adds, removes or changes."""
+    """Report rows the log adds, removes or changes.
+
+    The accepted messages are stored once decoded, as the upserts and the
+    report read them several times.  The result reads these files too.
+    """
     ratings, movies = tables.rating_table(spark, folder), tables.movie_table(spark, folder)
     log = tables.message_log(spark, folder)
     before = report.genre_stars_by_day(ratings, movies)
-    after = report.genre_stars_by_day(upsert(ratings, M.rating_versions(log), RATING_KEY),
-                                      upsert(movies, M.movie_versions(log), ["movieId"]))
+    new_ratings = write_and_read(M.rating_versions(log), fresh_path(spark, "rating-versions"))
+    new_movies = write_and_read(M.movie_versions(log), fresh_path(spark, "movie-versions"))
+    after = report.genre_stars_by_day(upsert(ratings, new_ratings, RATING_KEY), upsert(movies, new_movies, ["movieId"]))
     return report_diff(before, after)
 
 
